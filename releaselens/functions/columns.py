@@ -126,10 +126,13 @@ def split_flag(seed: str, parts: Iterable[str] = ("title", "console", "release_d
 
 
 def whole_label(x: str | Column, suffix: str) -> Column:
-    """Half-to-even rounding to a whole number followed by a unit, NULL for NULL."""
+    """Half-to-even rounding to a whole number followed by a unit, NULL for NULL.
+
+    The rounded value is printed without a cast, so NaN prints as 'NaN'.
+    """
     x = col(x)
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.bround(x, 0).cast("long").cast("string"), F.lit(suffix))
+        F.concat(F.format_string("%.0f", F.bround(x, 0)), F.lit(suffix))
     )
 
 

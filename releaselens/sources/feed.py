@@ -97,7 +97,7 @@ def typed_columns(fields: Column | None = None) -> list[Column]:
     for pos, name in enumerate(EXPORT_COLUMNS):
         if name == "img":
             continue
-        value = fields.getItem(pos)
+        value = F.get(fields, pos)
         if name in MEASURES:
             value = to_measure(value)
         elif name in DATE_COLUMNS:
@@ -116,9 +116,9 @@ def bad_line_reason(n_fields: Column | None = None, fields: Column | None = None
     """'field_count', 'bad_number' or 'bad_date' for a bad line (first failure), else NULL."""
     n_fields = F.col("n_fields") if n_fields is None else n_fields
     fields = F.col("_f") if fields is None else fields
-    number_ok = [measure_ok(fields.getItem(EXPORT_COLUMNS.index(m))) for m in MEASURES]
+    number_ok = [measure_ok(F.get(fields, EXPORT_COLUMNS.index(m))) for m in MEASURES]
     date_ok = [
-        fields.getItem(EXPORT_COLUMNS.index(d)).isNull() | to_day(fields.getItem(EXPORT_COLUMNS.index(d))).isNotNull()
+        F.get(fields, EXPORT_COLUMNS.index(d)).isNull() | to_day(F.get(fields, EXPORT_COLUMNS.index(d))).isNotNull()
         for d in DATE_COLUMNS
     ]
 
