@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from releaselens.functions.columns import complete, present, safe_pct, usable
 from releaselens.schema import (
@@ -69,7 +70,7 @@ def region_total_mismatch(df: DataFrame, tolerance: float = 0.02) -> DataFrame:
     return out.where(F.abs("difference") > tolerance)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form of each string (NULL stays NULL)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
