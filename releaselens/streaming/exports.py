@@ -14,6 +14,8 @@ delivered again under another path (e.g. below `resent/`) is a new file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from releaselens.sources.storage import qualified
 from releaselens.streaming.sinks import BatchLog, run_until_caught_up, start_batch_query
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# Scheme and authority of a URI ("file:", "file://", "hdfs://host:8020"), stripped
+# so that file paths and the landing folder compare by their path part only.
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def _with_split_info(df: DataFrame) -> DataFrame:
@@ -45,9 +50,10 @@ def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     numbered = ids.join(splits, ["_path", "_split"])
-    prefix_len = len(root_uri) + 1
+    root_path = re.sub(SCHEME, "", root_uri).rstrip("/")
+    relative = F.substring(F.regexp_replace("_path", SCHEME, ""), len(root_path) + 2, 1 << 30)
     return numbered.select(
-        F.expr(f"substring(_path, {prefix_len + 1})").alias("file_name"),
+        relative.alias("file_name"),
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long").alias("line_no"),
         "line",
     )
