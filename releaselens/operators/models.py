@@ -9,6 +9,7 @@ way MLlib's normal-equation solver does.  Forests use MLlib itself.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -155,8 +156,8 @@ def forest_estimates(rows: DataFrame, targets: Sequence[str],
     train = rows.where("is_train").repartition(parts, *cols).sortWithinPartitions(*cols).persist()
     hold = rows.where(~F.col("is_train"))
     newest = hold.orderBy(*newest_order).limit(1)
-    out = None
-    for target in targets:
+
+    def fit(target: str) -> DataFrame:
         assembler = VectorAssembler(inputCols=list(features_for(target)), outputCol="features")
         forest = RandomForestRegressor(
             featuresCol="features", labelCol=target, numTrees=num_trees, maxDepth=max_depth, seed=seed
@@ -164,15 +165,22 @@ def forest_estimates(rows: DataFrame, targets: Sequence[str],
         model = forest.fit(assembler.transform(train))
         score = model.transform(assembler.transform(hold)).agg(holdout_r2(target).alias("r2"))
         guess = model.transform(assembler.transform(newest)).select("prediction").scalar()
-        row = score.select(
+        return score.select(
             F.lit(target).alias("target"),
             guess.cast("double").alias("prediction"),
             F.col("r2").cast("double").alias("r2"),
             F.lit(n_train).cast("long").alias("n_train"),
             F.lit(n_test).cast("long").alias("n_test"),
         )
-        out = row if out is None else out.unionByName(row)
+
+    # The fits are independent Spark jobs; submitting them from several driver
+    # threads lets the scheduler run them side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        rows_out = list(pool.map(fit, targets))
     train.unpersist()
+    out = rows_out[0]
+    for row in rows_out[1:]:
+        out = out.unionByName(row)
     return out
 
 

@@ -302,15 +302,14 @@ def release_analysis_run(spark, tables_dir):
     root = run_dir(spark, "release_report")
     write_snapshot(_releases(spark, tables_dir), f"{root}/releases")
     releases = read_snapshot(spark, f"{root}/releases")
-    rows = []
+    outputs = []
     for name, analysis in REPORT.items():
         out = f"{root}/{name}"
         write_snapshot(analysis(releases), out)
-        rows.append((name, out))
-    outputs = None
-    for name, out in rows:
-        counted = read_snapshot(spark, out).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("analysis"), F.lit(out).alias("output"), "rows"
-        )
-        outputs = counted if outputs is None else outputs.unionByName(counted)
-    return outputs
+        outputs.append(read_snapshot(spark, out).select(F.lit(name).alias("analysis"), F.lit(out).alias("output")))
+    written = outputs[0]
+    for frame in outputs[1:]:
+        written = written.unionByName(frame)
+    counts = written.groupBy("analysis", "output").agg(F.count(F.lit(1)).alias("rows"))
+    names = spark.createDataFrame([(n,) for n in REPORT], "analysis string")
+    return names.join(counts, "analysis", "left").fillna({"rows": 0}).select("analysis", "output", "rows")

@@ -96,9 +96,8 @@ def top_titles_per_region(df: DataFrame, top_n: int = 10) -> DataFrame:
 def genre_sales(df: DataFrame, measure: str = "other_sales", start=None, end=None) -> DataFrame:
     """Sales of one column per genre within an optional release period, ranked, with shares."""
     rows = _where(df, period("release_date", start, end))
-    agg = rows.groupBy("genre").agg(round3(F.sum(measure)).alias("sales"))
-    ranked = rank_all(agg, [desc("sales"), asc("genre")])
-    return share_of_total(ranked, "sales").select("rank", "genre", "sales", "share_pct")
+    agg = share_of_total(rows.groupBy("genre").agg(round3(F.sum(measure)).alias("sales")), "sales")
+    return rank_all(agg, [desc("sales"), asc("genre")]).select("rank", "genre", "sales", "share_pct")
 
 
 def platform_sales(df: DataFrame, measure: str = "jp_sales", start=None, end=None) -> DataFrame:
@@ -108,9 +107,8 @@ def platform_sales(df: DataFrame, measure: str = "jp_sales", start=None, end=Non
     """
     rows = df.where(complete(LOADED_COLUMNS, MEASURES))
     rows = _where(rows, period("release_date", start, end))
-    agg = rows.groupBy("console").agg(round3(F.sum(measure)).alias("sales"))
-    ranked = rank_all(agg, [desc("sales"), asc("console")])
-    return share_of_total(ranked, "sales").select("rank", "console", "sales", "share_pct")
+    agg = share_of_total(rows.groupBy("console").agg(round3(F.sum(measure)).alias("sales")), "sales")
+    return rank_all(agg, [desc("sales"), asc("console")]).select("rank", "console", "sales", "share_pct")
 
 
 def series_regional_sales(df: DataFrame, phrase: str) -> DataFrame:
