@@ -148,3 +148,11 @@ def safe_pct(part: str | Column, whole: str | Column) -> Column:
 def trim_space(c: str | Column) -> Column:
     """Trim any white space (tabs and line breaks included) at both ends."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
+def round_floats(df, scale: int = 2):
+    """Round every float and double column of a frame, leaving the others as they are."""
+    from pyspark.sql.types import DoubleType, FloatType
+
+    targets = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    return df.withColumns({c: F.round(F.col(c), scale) for c in targets})

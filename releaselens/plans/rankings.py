@@ -294,3 +294,18 @@ def genre_share_by_year(df: DataFrame) -> DataFrame:
         round3(F.sum("total_sales")).alias("sales")
     )
     return share_within(agg, "sales", ["year"]).select("year", "genre", "sales", "share_pct")
+
+
+def publisher_year_matrix_wide(df: DataFrame, start_year: int | None = None, end_year: int | None = None,
+                               top_n: int = 10) -> DataFrame:
+    """The year-by-publisher matrix in wide form: one column per kept publisher, newest year first.
+
+    Fetching the at most `top_n` publisher names is the one eager step; it
+    fixes the output columns.
+    """
+    from releaselens.operators.reshape import pivot_wide
+
+    long = publisher_year_matrix(df, start_year, end_year, top_n)
+    names = sorted({r.publisher for r in long.select("publisher").distinct().collect()})
+    wide = pivot_wide(long, "year", "publisher", "release_count", names)
+    return wide.orderBy(F.col("year").desc())

@@ -143,3 +143,35 @@ def test_forest_on_three_rows(df):
 def test_release_gaps_are_never_negative(df):
     got = catalog.release_gaps_by_title(df).collect()
     assert [(r.title, r.console, r.gap_days) for r in got] == [("Star Raid", "PS4", 1)]
+
+
+def test_csv_scan_binds_by_position(spark, scratch):
+    import os
+
+    from releaselens.sources.csv_files import read_release_csv
+
+    # A made-up export: the header names are wrong on purpose and mean nothing.
+    text = "a,b,c,d,e,f,g,h,i,j,k,l,m,n\nr01,\"Star Raid, Reloaded\",PS4,Action,Apex,Orbit,6.0,N/A,3.0,0.5,2.0,0.5,2018-01-01,\nr02,Short,PC\n"
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(text)
+    got = {r.title: r for r in read_release_csv(spark, path).collect()}
+    assert got["Star Raid, Reloaded"].total_sales is None and got["Star Raid, Reloaded"].na_sales == 3.0
+    assert got["Short"].console == "PC" and got["Short"].genre is None
+
+
+def test_round_floats_touches_only_floats(df):
+    from releaselens.functions.columns import round_floats
+
+    out = round_floats(df.select("title", F.lit(1.23456).alias("x")), 2).first()
+    assert out.x == 1.23 and out.title == "Star Raid"
+
+
+def test_wide_matrix_matches_long(df):
+    wide = rankings.publisher_year_matrix_wide(df, 2015, 2020, top_n=2)
+    assert wide.columns == ["year", "Apex", "Bolt"]
+    years = [r.year for r in wide.collect()]
+    assert years == sorted(years, reverse=True)
+    long = {(r.year, r.publisher): r.release_count for r in rankings.publisher_year_matrix(df, 2015, 2020, 2).collect()}
+    for r in wide.collect():
+        assert r.Apex == long[(r.year, "Apex")] and r.Bolt == long[(r.year, "Bolt")]
