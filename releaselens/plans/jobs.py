@@ -313,3 +313,9 @@ def release_analysis_run(spark, tables_dir):
     counts = written.groupBy("analysis", "output").agg(F.count(F.lit(1)).alias("rows"))
     names = spark.createDataFrame([(n,) for n in REPORT], "analysis string")
     return names.join(counts, "analysis", "left").fillna({"rows": 0}).select("analysis", "output", "rows")
+
+
+def weekly_units_vs_release_sales(spark, tables_dir):
+    """Reported weekly units (current figures) against the release table's regional sales."""
+    figures = report_jobs.current_figures(read_reports(spark, tables_dir))
+    return report_jobs.units_vs_release_sales(figures, _releases(spark, tables_dir))

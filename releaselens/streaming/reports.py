@@ -253,3 +253,34 @@ def unmatched_report_titles(reports: DataFrame, releases: DataFrame) -> DataFram
         F.min("week_ending").alias("first_week"),
         F.max("week_ending").alias("last_week"),
     )
+
+
+def units_vs_release_sales(figures: DataFrame, releases: DataFrame) -> DataFrame:
+    """Reported units per (title, console, region) beside the release table's regional sales.
+
+    Both sides are aggregated to one row per key before the join, so a title
+    with many rows or reports costs one row on each side.  Units become
+    millions to compare with the release table; `gap` is release sales minus
+    reported millions.  Only pairs present in both tables appear.
+    """
+    reported = (
+        figures.where(F.col("units").isNotNull())
+        .groupBy("title", "console", "region")
+        .agg(F.sum("units").alias("_units"))
+    )
+    regions = {"na": "na_sales", "jp": "jp_sales", "pal": "pal_sales", "other": "other_sales"}
+    per_pair = releases.where(F.col("title").isNotNull() & F.col("console").isNotNull()).groupBy(
+        "title", "console"
+    ).agg(*[F.round(F.sum(c), 3).alias(r) for r, c in regions.items()])
+    pairs = ", ".join(f"'{r}', {r}" for r in regions)
+    long = per_pair.select("title", "console", F.expr(f"stack({len(regions)}, {pairs}) as (region, release_sales)"))
+    joined = long.join(reported, ["title", "console", "region"])
+    millions = F.round(F.col("_units") / F.lit(1e6), 3)
+    return joined.select(
+        "title",
+        "console",
+        "region",
+        "release_sales",
+        millions.alias("reported_millions"),
+        F.round(F.col("release_sales") - millions, 3).alias("gap"),
+    )
