@@ -137,6 +137,11 @@ def read_figures(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
+def compact_figures(spark: SparkSession, log_dir: str) -> None:
+    """Fold the figure table's batches into one snapshot of current figures."""
+    BatchLog(log_dir).compact(spark, FIGURE_SCHEMA, FIGURE_KEY, order=["reported_at", "report_id"])
+
+
 def count_weekly_titles(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
                         rsd: float = 0.01, files_per_batch: int | None = None) -> DataFrame:
     """Approximate distinct titles and exact distinct reports per week, as a stream.

@@ -21,6 +21,7 @@ from releaselens.sources.storage import SUCCESS, child_dirs, exists, run_id
 
 BATCH = "batch="
 ATTEMPT = "attempt="
+COMPACTED = "compacted="
 
 
 class BatchLog:
@@ -45,18 +46,52 @@ class BatchLog:
             return
         batch.write.parquet(f"{batch_dir}/{ATTEMPT}{run_id()}")
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """All committed batches in one scan, with a `_batch` column numbering them."""
-        paths = []
+    def _committed(self, spark: SparkSession, prefix: str) -> list[tuple[int, str]]:
+        out = []
         for name in child_dirs(spark, self.path):
-            if name.startswith(BATCH):
+            if name.startswith(prefix):
                 attempt = self.committed_attempt(spark, f"{self.path}/{name}")
                 if attempt is not None:
-                    paths.append(attempt)
+                    out.append((int(name[len(prefix):]), attempt))
+        return out
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All committed rows in one scan, with a `_batch` column numbering them.
+
+        After a compaction, the newest compacted snapshot stands for every
+        batch up to its number, and only later batches are read beside it.
+        """
+        compacted = self._committed(spark, COMPACTED)
+        upto, paths = -1, []
+        if compacted:
+            upto, snapshot = max(compacted)
+            paths.append(snapshot)
+        paths += [p for b, p in self._committed(spark, BATCH) if b > upto]
         if not paths:
             return spark.createDataFrame([], schema).withColumn("_batch", F.lit(0).cast("long"))
-        batch_no = F.regexp_extract(F.col("_metadata.file_path"), BATCH + r"([0-9]+)", 1).cast("long")
-        return spark.read.schema(schema).parquet(*paths).withColumn("_batch", batch_no)
+        number = F.regexp_extract(F.col("_metadata.file_path"), f"(?:{BATCH}|{COMPACTED})([0-9]+)", 1)
+        return spark.read.schema(schema).parquet(*paths).withColumn("_batch", number.cast("long"))
+
+    def compact(self, spark: SparkSession, schema: StructType, keys: Sequence[str] | None = None,
+                order: Sequence[str] = ("_batch",)) -> None:
+        """Fold every committed batch into one snapshot that later reads start from.
+
+        With keys, only each key's newest row is kept; without, all rows are.
+        Nothing is deleted: older batches simply stop being read.
+        """
+        batches = self._committed(spark, BATCH)
+        if not batches:
+            return
+        last = max(b for b, _ in batches)
+        target = f"{self.path}/{COMPACTED}{last:012d}"
+        if self.committed_attempt(spark, target) is not None:
+            return
+        rows = self.read(spark, schema)
+        if keys:
+            rows = newest_per_key(rows, keys, order)
+        else:
+            rows = rows.drop("_batch")
+        rows.select(*schema.fieldNames()).write.parquet(f"{target}/{ATTEMPT}{run_id()}")
 
 
 def newest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[str] = ("_batch",)) -> DataFrame:

@@ -142,3 +142,20 @@ def test_line_numbers_hold_across_file_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert pairs == [(i + 1, text) for i, text in enumerate(lines)]
+
+
+def test_compaction_keeps_the_current_figures(spark, scratch, waves):
+    landing, deliver = waves
+    log, ck = os.path.join(scratch, "figures"), os.path.join(scratch, "ck")
+    deliver(0, WAVE_1)
+    reports.upsert_figures(spark, landing, log, ck)
+    reports.compact_figures(spark, log)
+    deliver(1, WAVE_2)
+    reports.upsert_figures(spark, landing, log, ck)
+    got = reports.read_figures(spark, log)
+    want = reports.current_figures(spark.createDataFrame(WAVE_1 + WAVE_2, REPORT_SCHEMA))
+    ok, why = same_rows(got.collect(), want.select(*got.columns).collect())
+    assert ok, why
+    reports.compact_figures(spark, log)
+    ok, why = same_rows(reports.read_figures(spark, log).collect(), want.select(*got.columns).collect())
+    assert ok, why
