@@ -76,20 +76,32 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+NON_ASCII = r"[^\x00-\x7F]"
+
+
+def _spaced_lower(c) -> F.Column:
+    collapsed = F.regexp_replace(F.lower(c), r"(?U)\s+", " ")
+    return F.regexp_replace(collapsed, r"^ | $", "")
+
+
 def normal_title(c) -> F.Column:
     """NFC form, lower case, white space (no-break spaces too) trimmed and collapsed."""
-    collapsed = F.regexp_replace(F.lower(nfc(c)), r"(?U)\s+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    return _spaced_lower(nfc(c))
 
 
 def title_case_variants(df: DataFrame) -> DataFrame:
     """Normal forms of titles that are spelled in at least two exact ways.
 
     Titles are first reduced to distinct raw titles with their row counts, so
-    the Python normalisation runs once per distinct title, not once per row.
+    the Python normalisation runs once per distinct title, not once per row,
+    and only for titles with characters outside ASCII.
     """
     raw = df.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("rows"))
-    normed = raw.withColumn("norm_title", normal_title(F.col("title")))
+    # Plain ASCII is already in NFC, so only the other titles take the Python step.
+    wide = F.col("title").rlike(NON_ASCII)
+    ascii_titles = raw.where(~wide).withColumn("norm_title", _spaced_lower(F.col("title")))
+    other_titles = raw.where(wide).withColumn("norm_title", normal_title(F.col("title")))
+    normed = ascii_titles.unionByName(other_titles)
     out = normed.groupBy("norm_title").agg(
         F.count(F.lit(1)).alias("variant_count"),
         F.sum("rows").alias("row_count"),
