@@ -42,7 +42,9 @@ def test_bins_hold_every_row(spark, scores):
     got = histogram(df, "s").collect()
     assert len(got) == 20 and sum(r.n for r in got) == len(scores)
     for r in got:
-        inside = [s for s in scores if r.lo <= s < r.hi or (r.bin == 20 and s == r.hi)]
+        # Bin 20 is closed at the top and holds the greatest score, which can lie a
+        # rounding step above lo + 20w.
+        inside = [s for s in scores if r.lo <= s and (s < r.hi or r.bin == 20)]
         assert r.n == len(inside)
 
 
