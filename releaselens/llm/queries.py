@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from releaselens.llm.decontaminate import items_found, with_benchmark_places, words_hit
 from releaselens.llm.host_rules import MEASURES, host_verdicts
 from releaselens.llm.licenses import with_licenses
+from releaselens.llm.neighbour_vote import GOOD, fit_quality_model, with_quality_score
 from releaselens.llm.token_files import read_token_files, write_token_files
+from releaselens.llm.web_archive import read_archive, write_archive
 from releaselens.sources.storage import run_dir
 
 
@@ -64,3 +66,23 @@ def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule measures of every document and whether it and its host pass."""
     judged = host_verdicts(_table(spark, tables_dir, "documents"))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "failed", "host_rate")
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC files and list what their index leads to."""
+    folder = run_dir(spark, "web_archive")
+    write_archive(_table(spark, tables_dir, "pages"), folder)
+    return read_archive(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def quality_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; the rest is held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality_model(docs, labels.where(~held_out))
+    scored = with_quality_score(docs.select("doc_id", "text"), model, into="score")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
