@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from releaselens.llm.decontaminate import items_found, with_benchmark_places, words_hit
 from releaselens.llm.host_rules import MEASURES, host_verdicts
 from releaselens.llm.licenses import with_licenses
+from releaselens.llm.line_templates import drop_recurring_lines
 from releaselens.llm.neighbour_vote import GOOD, fit_quality_model, with_quality_score
+from releaselens.llm.piece_sampling import with_decoded_text, with_sampled_pieces
 from releaselens.llm.token_files import read_token_files, write_token_files
 from releaselens.llm.web_archive import read_archive, write_archive
 from releaselens.sources.storage import run_dir
@@ -86,3 +88,17 @@ def quality_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
     )
+
+
+def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template another document has too."""
+    return drop_recurring_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the same text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = with_decoded_text(with_sampled_pieces(docs, model), model)
+    same = F.col("decoded") == F.col("text")
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), same.alias("lossless"), "pieces")
