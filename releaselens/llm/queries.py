@@ -16,6 +16,7 @@ from releaselens.llm.licenses import with_licenses
 from releaselens.llm.line_templates import drop_recurring_lines
 from releaselens.llm.neighbour_vote import GOOD, fit_quality_model, with_quality_score
 from releaselens.llm.piece_sampling import with_decoded_text, with_sampled_pieces
+from releaselens.llm.suffix_tree import score_documents
 from releaselens.llm.token_files import read_token_files, write_token_files
 from releaselens.llm.web_archive import read_archive, write_archive
 from releaselens.sources.storage import run_dir
@@ -102,3 +103,9 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = with_decoded_text(with_sampled_pieces(docs, model), model)
     same = F.col("decoded") == F.col("text")
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), same.alias("lossless"), "pieces")
+
+
+def suffix_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document's text, learned from six sevenths of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(_table(spark, tables_dir, "documents"), held_out)
