@@ -1,15 +1,15 @@
 """Boilerplate lines: templates that recur across documents are dropped from all but one of them.
 
 Lines are sorted into a fixed-depth tree, as log parsers do: by number of tokens, then by their leading
-tokens.  At a leaf, a line's template is the line with its variable fields generalised: every token with a
-digit, and one of PARTS stretches of the remaining tokens.  A line thus has a template for each stretch that
+tokens.  At a leaf, a line's template is the line with its variable fields generalised: every number,
+and one of PARTS stretches of the remaining tokens.  A line thus has a template for each stretch that
 may vary, and belongs with another line if they share one.
 
 Everything is done with DataFrame functions.  A template shared by a large part of all documents is reduced
 to one row per task before it is shuffled.
 
 A line stays in the document whose id and text have the smallest hash, and within a document repeated lines
-are left alone.  Lines of fewer than MIN_TOKENS tokens always stay.  Null and empty texts stay as they are.
+are left alone.  Tokens stand between blanks; lines of fewer than MIN_TOKENS always stay.  Null and empty texts stay as they are.
 Rows that are equal in id and text count as one document.
 """
 
@@ -22,17 +22,26 @@ from pyspark.sql import functions as F
 MIN_TOKENS = 3
 LEADING = 3
 PARTS = 4
-GENERALISED_FROM = 12  # tokens; a shorter line varies only in tokens with digits
+GENERALISED_FROM = 12  # tokens; a shorter line varies only in its numbers
 
 
-def _templates(tokens: str) -> Column:
-    """Hashes of a line's templates."""
-    count = F.size(tokens)
+def _templates(lines: DataFrame) -> DataFrame:
+    """A row for each template of each line, with its hash."""
+    words = F.split(F.regexp_replace(F.trim("words"), "[0-9]+", "#"), " ")
+    tokens = lines.select("document", "line", words.alias("tokens"))
+    count = F.size("tokens")
     stretch = F.ceil((count - LEADING) / PARTS).cast("int")
-    parts = [F.xxhash64(F.slice(tokens, LEADING + 1 + i * stretch, stretch)) for i in range(PARTS)]
-    leaf = [count, F.slice(tokens, 1, LEADING)]
-    general = [F.xxhash64(*leaf, F.lit(i), *parts[:i], *parts[i + 1 :]) for i in range(PARTS)]
-    return F.when(count >= GENERALISED_FROM, F.array(*general)).otherwise(F.array(F.xxhash64(count, tokens)))
+    parts = [F.xxhash64(F.slice("tokens", LEADING + 1 + i * stretch, stretch)) for i in range(PARTS)]
+    leaf = F.xxhash64(count, F.slice("tokens", 1, LEADING))
+    hashed = tokens.where(count >= MIN_TOKENS).select(
+        "document", "line", count.alias("count"), leaf.alias("leaf"), F.array(*parts).alias("parts")
+    )
+    part = [F.col("parts")[i] for i in range(PARTS)]
+    general = [F.xxhash64("leaf", F.lit(i), *part[:i], *part[i + 1 :]) for i in range(PARTS)]
+    templates = F.when(F.col("count") >= GENERALISED_FROM, F.array(*general)).otherwise(
+        F.array(F.xxhash64("leaf", "parts"))
+    )
+    return hashed.select("document", "line", F.explode(templates).alias("template"))
 
 
 def _without(text: str, dropped: str) -> Column:
@@ -56,11 +65,7 @@ def drop_recurring_lines(
     """The documents, with all their columns, their text without recurring lines, and how many lines went."""
     document = F.xxhash64(id_col, text_col)
     lines = docs.select(document.alias("document"), F.posexplode(F.split(text_col, "\n")).alias("line", "words"))
-    general = F.regexp_replace(F.trim("words"), r"\S*\d\S*", "<*>")
-    tokens = lines.select("document", "line", F.split(general, r"\s+").alias("tokens"))
-    used = tokens.where(F.size("tokens") >= MIN_TOKENS)
-    keyed = used.select("document", "line", F.explode(_templates("tokens")).alias("template"))
-
+    keyed = _templates(lines)
     recurring = (
         keyed.groupBy("template")
         .agg(F.min("document").alias("first"), F.max("document").alias("last"))

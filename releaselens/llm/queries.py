@@ -16,6 +16,7 @@ from releaselens.llm.licenses import with_licenses
 from releaselens.llm.line_templates import drop_recurring_lines
 from releaselens.llm.neighbour_vote import GOOD, fit_quality_model, with_quality_score
 from releaselens.llm.piece_sampling import with_decoded_text, with_sampled_pieces
+from releaselens.llm.shingle_join import similar_documents
 from releaselens.llm.suffix_tree import score_documents
 from releaselens.llm.token_files import read_token_files, write_token_files
 from releaselens.llm.web_archive import read_archive, write_archive
@@ -109,3 +110,9 @@ def suffix_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document's text, learned from six sevenths of them; the rest is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_documents(_table(spark, tables_dir, "documents"), held_out)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of every document among those that share nine tenths of their three-word shingles."""
+    found = similar_documents(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
