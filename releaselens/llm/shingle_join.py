@@ -7,7 +7,7 @@ Equal sets are one node from the start, so that copies cost nothing.  The others
 
 - Light sets: a set differs from a linked one by so few shingles that they share a subset with all but those.
   Each set enumerates these subsets, and linked sets meet at one.
-- Heavy sets: shingles are dealt by hash into more blocks than linked sets can have differences, so
+- Heavy sets: shingles are dealt by their hashes into more blocks than linked sets can have differences, so
   that they agree in some blocks.  Each block's content has an inverted list of the sets that have it.
 
 A set is light as long as its subsets number no more than its blocks would.
@@ -59,11 +59,9 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     for place in range(size):
         inside = follow[starts] > place
         mixed[inside] = _mix(mixed[inside] + hashes[starts[inside] + place] + np.uint64(place + 1))
-    order = np.lexsort((mixed, owner[starts]))
-    mixed, owner = mixed[order], owner[starts][order]
-    first = np.ones(len(mixed), bool)
-    first[1:] = (mixed[1:] != mixed[:-1]) | (owner[1:] != owner[:-1])
-    return mixed[first], np.concatenate([[0], np.cumsum(np.bincount(owner[first], minlength=len(texts)))])
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner[starts], minlength=len(texts)))])
+    sets = [np.unique(mixed[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+    return np.concatenate([mixed[:0], *sets]), np.cumsum([0, *map(len, sets)])
 
 
 class Keys:
@@ -71,6 +69,7 @@ class Keys:
 
     def __init__(self, percent: int):
         self.percent = percent
+        self.edges: dict[int, np.ndarray] = {}  # hashes at which blocks begin, by number of blocks
         size = 1
         while comb(size + 1, self.differences(size + 1)) <= self.differences(size + 1) + 1 + SPARE + size:
             size += 1
@@ -94,15 +93,14 @@ class Keys:
         if size <= self.light and self.differences(self.light):
             whole = shingles.sum(dtype=np.uint64)
             found.append(_mix(np.append(whole - shingles, whole)))  # without one, and all
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(shingles), dtype=np.uint64)])
         for largest in self.classes(size):
             count = self.differences(largest) + 1 + SPARE
-            block = (_mix(shingles) % np.uint64(count)).astype(np.int64)
-            order = np.argsort(block, kind="stable")
-            filled, firsts = np.unique(block[order], return_index=True)
-            sums = np.zeros(count, np.uint64)
-            sums[filled] = np.add.reduceat(_mix(shingles[order] + np.uint64(7)), firsts)
-            keys = _mix(sums + np.arange(count, dtype=np.uint64) + np.uint64(largest << 20))
-            found.append(keys if len(filled) < count - SPARE else keys[filled])
+            edges = self.edges.setdefault(count, np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count))
+            ends = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
+            keys = _mix(np.diff(sums[ends]) + np.arange(count, dtype=np.uint64) + np.uint64(largest << 20))
+            filled = ends[1:] > ends[:-1]
+            found.append(keys if filled.sum() < count - SPARE else keys[filled])
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -119,7 +117,7 @@ def _linked(texts: pa.Array, others: pa.Array, size: int, percent: int) -> np.nd
 def similar_documents(
     docs: DataFrame, percent: int = 90, size: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Per document: doc_id, row (a hash of id and text), n_shingles, node (its set) and component_id."""
+    """Per document: doc_id, row (a hash of id and text), n_shingles, root (its component) and component_id."""
     spark = docs.sparkSession
     keys = Keys(percent)
     row = F.xxhash64(id_col, text_col)
@@ -177,5 +175,21 @@ def similar_documents(
     least_ids = joined.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return joined.join(least_ids, "root", "left").select(
-        "doc_id", "row", "n_shingles", "node", component.alias("component_id")
+        "doc_id", "row", "n_shingles", "root", component.alias("component_id")
     )
+
+
+def one_of_each(
+    docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents, with all their columns, but only one of each component.
+
+    It is the one with the smallest id and, among equal ids, hash of the text.  Rows that are equal in both
+    stay or go together.  Documents without words all stay.
+    """
+    found = similar_documents(docs, percent, size, id_col, text_col).where("n_shingles > 0")
+    order = F.struct("doc_id", "row")
+    kept = found.groupBy("root").agg(F.min(order).alias("kept")).select("kept.row")
+    gone = found.select("row").join(kept, "row", "left_anti").distinct().withColumnRenamed("row", "_gone")
+    rows = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")
