@@ -3,9 +3,7 @@
 Every ranking breaks ties by its group key, ascending and NULL last, so results
 are deterministic.  Top-k goes through `orderBy().limit()`, which Spark plans as
 a `TakeOrderedAndProject`: each partition keeps its own k best rows and only
-those travel.  Ranking every group uses a range-partitioned sort with
-per-partition offsets instead of a single-partition window, so no task ever
-holds the whole result.
+those travel.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from pyspark.sql import functions as F
 
 from releaselens.functions.columns import safe_pct
 
-_ID_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
 
 def desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
@@ -37,25 +33,9 @@ def top_ranked(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row 1..N under a total order, without a single-partition window.
-
-    The rows are range-partitioned and sorted; each row takes its index within
-    its partition, and each partition the count of rows in the partitions
-    before it.  The offsets table has one row per partition, a size fixed by
-    the plan rather than by the data, so it is broadcast.
-    """
-    ids = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    ids = ids.withColumn("_part", F.shiftright("_rid", _ID_BITS))
-    counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_rid") - F.shiftleft(F.col("_part"), _ID_BITS)
-    return (
-        ids.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.col("_off") + local + 1).cast("long"))
-        .drop("_rid", "_part", "_off")
-    )
+def numbered(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """All rows of a small result, such as one row per genre or console, numbered under a total order."""
+    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def share_of_shown(df: DataFrame, value: str, share_col: str = "share_pct") -> DataFrame:

@@ -17,7 +17,7 @@ from releaselens.functions.columns import (
     split_flag,
     usable,
 )
-from releaselens.operators.ranking import asc, rank_all, share_within
+from releaselens.operators.ranking import asc, share_within
 from releaselens.schema import FORECAST_COLUMNS, MEASURES
 
 
@@ -68,6 +68,12 @@ def publisher_genre_mix(df: DataFrame, min_rows: int = 20) -> DataFrame:
     return out.select("publisher", "genre", "release_rows", safe_pct("release_rows", "_pub_rows").alias("share_pct"))
 
 
+def publisher_console_share(df: DataFrame) -> DataFrame:
+    """Each publisher's share of every console's sales, over rows with a total."""
+    agg = df.where(usable("total_sales")).groupBy("console", "publisher").agg(round3(F.sum("total_sales")).alias("sales"))
+    return share_within(agg, "sales", ["console"]).select("console", "publisher", "sales", "share_pct")
+
+
 def multi_platform_titles(df: DataFrame, min_consoles: int = 3) -> DataFrame:
     """Titles on at least `min_consoles` consoles, with the consoles and combined sales."""
     rows = df.where(F.col("title").isNotNull() & F.col("console").isNotNull())
@@ -133,27 +139,25 @@ def cumulative_sales_by_year(df: DataFrame) -> DataFrame:
 def release_gaps_by_title(df: DataFrame) -> DataFrame:
     """The gap in days between consecutive releases of the same title.
 
-    Rows are numbered by one global range-partitioned sort on (title, date,
-    console) and joined to their predecessor by position.  A title holding a
-    large share of the rows is spread over many sort partitions instead of
-    landing in one window task.
+    Equal rows are counted first, so that a title's window holds each of its
+    consoles and dates once.  Every further copy follows its twin by 0 days.
     """
-    rows = df.where(F.col("title").isNotNull() & F.col("release_date").isNotNull()).select(
-        "title", "console", "release_date"
-    )
-    ranked = rank_all(rows, [asc("title"), asc("release_date"), asc("console")], "pos")
-    prev = ranked.select(
-        (F.col("pos") + 1).alias("pos"),
-        F.col("title").alias("_prev_title"),
-        F.col("release_date").alias("prev_release_date"),
-    )
-    joined = ranked.join(prev, "pos").where(F.col("title") == F.col("_prev_title"))
-    return joined.select(
-        "title",
-        "console",
-        "release_date",
-        "prev_release_date",
-        F.datediff("release_date", "prev_release_date").cast("int").alias("gap_days"),
+    rows = df.where(F.col("title").isNotNull() & F.col("release_date").isNotNull())
+    counted = rows.groupBy("title", "console", "release_date").agg(F.count(F.lit(1)).alias("_n"))
+    by_date = Window.partitionBy("title").orderBy("release_date", asc("console"))
+    before = counted.withColumn("_before", F.lag("release_date").over(by_date))
+    copies = before.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    previous = F.when(F.col("_copy") == 1, F.col("_before")).otherwise(F.col("release_date"))
+    return (
+        copies.withColumn("prev_release_date", previous)
+        .where(F.col("prev_release_date").isNotNull())
+        .select(
+            "title",
+            "console",
+            "release_date",
+            "prev_release_date",
+            F.datediff("release_date", "prev_release_date").cast("int").alias("gap_days"),
+        )
     )
 
 

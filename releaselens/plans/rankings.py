@@ -24,7 +24,7 @@ from releaselens.operators.ranking import (
     asc,
     desc,
     leaderboards,
-    rank_all,
+    numbered,
     share_of_shown,
     share_of_total,
     share_within,
@@ -97,7 +97,7 @@ def genre_sales(df: DataFrame, measure: str = "other_sales", start=None, end=Non
     """Sales of one column per genre within an optional release period, ranked, with shares."""
     rows = _where(df, period("release_date", start, end))
     agg = share_of_total(rows.groupBy("genre").agg(round3(F.sum(measure)).alias("sales")), "sales")
-    return rank_all(agg, [desc("sales"), asc("genre")]).select("rank", "genre", "sales", "share_pct")
+    return numbered(agg, [desc("sales"), asc("genre")]).select("rank", "genre", "sales", "share_pct")
 
 
 def platform_sales(df: DataFrame, measure: str = "jp_sales", start=None, end=None) -> DataFrame:
@@ -108,7 +108,7 @@ def platform_sales(df: DataFrame, measure: str = "jp_sales", start=None, end=Non
     rows = df.where(complete(LOADED_COLUMNS, MEASURES))
     rows = _where(rows, period("release_date", start, end))
     agg = share_of_total(rows.groupBy("console").agg(round3(F.sum(measure)).alias("sales")), "sales")
-    return rank_all(agg, [desc("sales"), asc("console")]).select("rank", "console", "sales", "share_pct")
+    return numbered(agg, [desc("sales"), asc("console")]).select("rank", "console", "sales", "share_pct")
 
 
 def series_regional_sales(df: DataFrame, phrase: str) -> DataFrame:
@@ -139,7 +139,7 @@ def genre_scorecard(df: DataFrame) -> DataFrame:
         round3(F.median("critic_score")).alias("median_score"),
         round3(F.sum("total_sales")).alias("total_sales"),
     )
-    ranked = rank_all(agg, [desc("median_score"), desc("total_sales"), asc("genre")])
+    ranked = numbered(agg, [desc("median_score"), desc("total_sales"), asc("genre")])
     return ranked.select("rank", "genre", "median_score", "total_sales")
 
 

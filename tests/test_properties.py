@@ -10,21 +10,26 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from releaselens.functions.columns import split_flag
-from releaselens.operators.ranking import asc, desc, rank_all, share_of_total
+from releaselens.operators.ranking import share_of_total
 from releaselens.operators.stats import histogram
+from releaselens.plans.catalog import release_gaps_by_title
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 values = st.lists(st.one_of(st.none(), st.integers(-50, 50).map(lambda v: v / 4)), min_size=1, max_size=40)
 
 
-@SETTINGS
-@given(values)
-def test_rank_all_is_a_row_number(spark, vals):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "k int, v double").repartition(5)
-    order = [desc("v"), asc("k")]
-    ours = {r.k: r.rank for r in rank_all(df, order).collect()}
-    want = {r.k: r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
-    assert ours == want
+def test_release_gaps_equal_a_plain_window_on_many_rows(spark):
+    """Made-up releases over many sort partitions, with repeated rows and a title that holds a third of them."""
+    day = "date_add(DATE'2000-01-01', CAST(hash(id, 2) % 4000 AS INT)) release_date"
+    title = "IF(id % 3 = 0, 'hot', CONCAT('t', abs(hash(id)) % 20000)) title"
+    rows = spark.range(210_000).selectExpr(title, "CONCAT('c', abs(hash(id, 1)) % 9) console", day, "id extra")
+    rows = rows.union(rows.where("extra % 10 = 0"))
+    before = F.lag("release_date").over(Window.partitionBy("title").orderBy("release_date", "console"))
+    plain = rows.select("title", "console", "release_date", before.alias("prev_release_date")).dropna()
+    ours = release_gaps_by_title(rows)
+    columns = plain.columns
+    assert ours.count() == plain.count() == rows.count() - rows.select("title").distinct().count()
+    assert ours.select(columns).exceptAll(plain).isEmpty()
 
 
 @SETTINGS
