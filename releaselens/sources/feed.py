@@ -30,7 +30,8 @@ from releaselens.schema import DATE_COLUMNS, EXPORT_COLUMNS, LOADED_COLUMNS, MEA
 
 # A field: runs of plain characters or quoted segments; an unterminated quote
 # runs to the end of the line.  Each match starts at the comma before a field.
-FIELD_PATTERN = r',((?:[^,"]|"[^"]*"|"[^"]*$)*)'
+# Possessive repeats never go back, so that a field may have any length.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 YEAR_PATTERN = r"^[0-9]{4}$"
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"

@@ -60,3 +60,11 @@ def test_bad_lines_carry_the_first_failing_reason(lines):
 def test_bad_line_text_is_kept_exactly(lines):
     got = {r.line_no: r.line for r in feed.bad_lines(feed.classify_release_lines(lines)).collect()}
     assert got[10].endswith("\t")
+
+
+def test_a_field_may_be_very_long(spark):
+    """A made-up line with a title of 200,000 characters, half of them quoted."""
+    title = "x" * 100_000 + '"' + "a, " * 33_333 + '"'
+    line = f"/a.jpg,{title},PC,Misc,P,D,1,2,3,4,5,6,2020-01-01,2020-01-02"
+    frame = spark.createDataFrame([("f.csv", 2, line)], "file_name string, line_no long, line string")
+    assert [r.title for r in feed.parse_release_lines(frame).collect()] == [title]
