@@ -7,6 +7,7 @@ inside whole-stage code generation and pushes down where Spark can push it.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -60,6 +61,11 @@ def as_date(d: str | dt.date) -> Column:
     return F.lit(d)
 
 
+def _warn_half_open(start, end) -> None:
+    if start is not None or end is not None:
+        warnings.warn("a period needs both bounds; all rows are used", stacklevel=4)
+
+
 def period(c: str | Column, start, end) -> Column | None:
     """Closed date range, or None when either bound is missing.
 
@@ -67,6 +73,7 @@ def period(c: str | Column, start, end) -> Column | None:
     filter drops NULL dates because `between` is NULL for them.
     """
     if start is None or end is None:
+        _warn_half_open(start, end)
         return None
     return col(c).between(as_date(start), as_date(end))
 
@@ -74,6 +81,7 @@ def period(c: str | Column, start, end) -> Column | None:
 def year_range(c: str | Column, start_year: int | None, end_year: int | None) -> Column | None:
     """Closed range of calendar years, written as date bounds so it reaches the scan."""
     if start_year is None or end_year is None:
+        _warn_half_open(start_year, end_year)
         return None
     return col(c).between(F.lit(dt.date(start_year, 1, 1)), F.lit(dt.date(end_year, 12, 31)))
 

@@ -22,25 +22,31 @@ RIDGE_LAMBDA = 0.1
 
 
 def ridge_lines(df: DataFrame, x: str, targets: Sequence[str], by: Sequence[str],
-                lam: float = RIDGE_LAMBDA) -> DataFrame:
+                lam: float = RIDGE_LAMBDA, train: str | None = None, also: Sequence[Column] = ()) -> DataFrame:
     """One ridge line per group and target, with an unpenalised intercept.
 
     With the feature and label standardised, as MLlib does, a single feature
     gives slope = covar_pop(x, y) / (var_pop(x) * (1 + lam / stddev_pop(y))).
     A constant feature or label gives slope 0.  Columns: the group keys,
     `n`, `mean_x`, then `slope_i`, `intercept_i` and `mean_y_i` per target i.
+    With `train`, only rows where that column is true are fitted on; `also`
+    adds aggregates over all rows in the same pass.
     """
+    def fitted(c: str) -> Column:
+        return F.when(F.col(train), F.col(c)) if train else F.col(c)
+
     aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x).alias("mean_x"),
-        F.var_pop(x).alias("var_x"),
-        F.stddev_pop(x).alias("sd_x"),
+        *also,
+        F.count(fitted(x)).alias("n"),
+        F.avg(fitted(x)).alias("mean_x"),
+        F.var_pop(fitted(x)).alias("var_x"),
+        F.stddev_pop(fitted(x)).alias("sd_x"),
     ]
     for i, t in enumerate(targets):
         aggs += [
-            F.avg(t).alias(f"mean_y_{i}"),
-            F.stddev_pop(t).alias(f"sd_y_{i}"),
-            F.covar_pop(x, t).alias(f"cov_{i}"),
+            F.avg(fitted(t)).alias(f"mean_y_{i}"),
+            F.stddev_pop(fitted(t)).alias(f"sd_y_{i}"),
+            F.covar_pop(fitted(x), fitted(t)).alias(f"cov_{i}"),
         ]
     m = df.groupBy(*by).agg(*aggs)
     cols: list[Column] = [F.col(b) for b in by] + [F.col("n"), F.col("mean_x")]
@@ -54,7 +60,8 @@ def ridge_lines(df: DataFrame, x: str, targets: Sequence[str], by: Sequence[str]
             (F.col(f"mean_y_{i}") - slope * F.col("mean_x")).alias(f"intercept_{i}"),
             F.col(f"mean_y_{i}"),
         ]
-    return m.select(*cols)
+    kept = m.columns[len(by) : len(by) + len(also)]
+    return m.select(*cols, *kept)
 
 
 def line_at(i: int, x: Column) -> Column:

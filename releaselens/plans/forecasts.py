@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -56,29 +56,41 @@ def ridge_forecast(rows: DataFrame, by: Sequence[str] = (), seed: str = LINEAR_S
     Per group: the line fitted on training rows, its value `horizon_days`
     after the group's latest release, and the holdout RMSE (NULL without
     holdout).  Groups with fewer than two rows or no training row are absent.
-    All joins are between per-group tables, one row per group.
+
+    Everything comes from one grouped aggregate.  The mean squared error of a
+    line over the holdout follows from the holdout's means and variances.
     """
-    keys = list(by) or ["_group"]
-    rows = rows.withColumn("_group", F.lit(0)) if not by else rows
     rows = rows.withColumns({"x": epoch_seconds("release_date"), "is_train": split_flag(seed)})
-    info = rows.groupBy(*keys).agg(
+    held = {c: F.when(~F.col("is_train"), F.col(c)) for c in ["x", *targets]}
+    also = [
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("is_train").alias("n_train"),
         F.count_if(~F.col("is_train")).alias("n_test"),
         F.max("release_date").alias("last_release"),
-    ).where((F.col("n_rows") >= 2) & (F.col("n_train") >= 1))
-    lines = ridge_lines(rows.where("is_train"), "x", targets, keys)
-    hold = rows.where(~F.col("is_train")).join(lines, keys)
-    errors = hold.groupBy(*keys).agg(
-        *[F.sqrt(F.avg(F.pow(F.col(t) - line_at(i, F.col("x")), 2))).alias(f"rmse_{i}")
-          for i, t in enumerate(targets)]
-    )
-    merged = info.join(lines.drop("n"), keys).join(errors, keys, "left")
+        F.avg(held["x"]).alias("held_x"),
+        F.var_pop(held["x"]).alias("held_var_x"),
+    ]
+    for i, t in enumerate(targets):
+        also += [
+            F.avg(held[t]).alias(f"held_y_{i}"),
+            F.var_pop(held[t]).alias(f"held_var_y_{i}"),
+            F.covar_pop(held["x"], held[t]).alias(f"held_cov_{i}"),
+        ]
+    lines = ridge_lines(rows, "x", targets, by, train="is_train", also=also)
+    merged = lines.where((F.col("n_rows") >= 2) & (F.col("n_train") >= 1))
+
+    def rmse(i: int) -> Column:
+        slope = F.col(f"slope_{i}")
+        spread = F.col(f"held_var_y_{i}") + slope * slope * F.col("held_var_x") - 2 * slope * F.col(f"held_cov_{i}")
+        off = F.col(f"held_y_{i}") - line_at(i, F.col("held_x"))
+        return F.when(F.col("n_test") > 0, F.sqrt(F.greatest(spread, F.lit(0.0)) + off * off))
+
+    merged = merged.withColumns({f"rmse_{i}": rmse(i) for i in range(len(targets))})
     merged = merged.withColumn("next_release_date", F.date_add("last_release", horizon_days))
     x_next = epoch_seconds("next_release_date").cast("double")
     merged = merged.withColumns({f"prediction_{i}": line_at(i, x_next) for i in range(len(targets))})
     out = stack_targets(
-        merged, targets, keep=[*keys, "next_release_date", "n_train", "n_test"],
+        merged, targets, keep=[*by, "next_release_date", "n_train", "n_test"],
         per_target={"prediction": "prediction", "rmse": "rmse"},
     )
     cols = [*by, "target", "next_release_date", "prediction", "rmse", "n_train", "n_test"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from releaselens.plans import catalog, forecasts, quality, rankings, statistics
 from releaselens.sources import store
-from releaselens.sources.storage import run_dir
+from releaselens.sources.storage import run_dir, table_dir
 from releaselens.sources.tables import read_feed, read_releases, read_reports
 from releaselens.streaming import reports as report_jobs
 
@@ -46,8 +46,7 @@ def genre_sales(spark, tables_dir):
 
 
 def platform_sales(spark, tables_dir):
-    start, end = PLATFORM_PERIOD
-    return rankings.platform_sales(_releases(spark, tables_dir), "jp_sales", start, end)
+    return rankings.platform_sales(_releases(spark, tables_dir), "jp_sales")
 
 
 def series_regional_sales(spark, tables_dir):
@@ -79,11 +78,11 @@ def publisher_dual_leaderboard(spark, tables_dir):
 
 
 def publisher_releases_by_year(spark, tables_dir):
-    return rankings.publisher_releases_by_year(_releases(spark, tables_dir), *PUBLISHER_YEARS)
+    return rankings.publisher_releases_by_year(_releases(spark, tables_dir))
 
 
 def publisher_year_matrix(spark, tables_dir):
-    return rankings.publisher_year_matrix(_releases(spark, tables_dir), *PUBLISHER_YEARS, top_n=10)
+    return rankings.publisher_year_matrix(_releases(spark, tables_dir), top_n=10)
 
 
 def publisher_top_titles(spark, tables_dir):
@@ -227,7 +226,11 @@ def train_test_split(spark, tables_dir):
 
 
 def forecast_next_release(spark, tables_dir):
-    return forecasts.forecast_next_release(_releases(spark, tables_dir), SERIES, PLATFORM)
+    return forecasts.forecast_next_release(_releases(spark, tables_dir), SERIES)
+
+
+def publisher_console_share(spark, tables_dir):
+    return catalog.publisher_console_share(_releases(spark, tables_dir))
 
 
 def series_forecast_by_console(spark, tables_dir):
@@ -239,11 +242,11 @@ def ridge_trend_by_console(spark, tables_dir):
 
 
 def forest_release_estimate(spark, tables_dir):
-    return forecasts.forest_release_estimate(_releases(spark, tables_dir), SERIES, PLATFORM)
+    return forecasts.forest_release_estimate(_releases(spark, tables_dir), SERIES)
 
 
 def forest_estimate_excluding_target(spark, tables_dir):
-    return forecasts.forest_estimate_excluding_target(_releases(spark, tables_dir), SERIES, PLATFORM)
+    return forecasts.forest_estimate_excluding_target(_releases(spark, tables_dir), SERIES)
 
 
 def sales_from_features(spark, tables_dir):
@@ -251,8 +254,8 @@ def sales_from_features(spark, tables_dir):
 
 
 def store_release_table(spark, tables_dir):
-    """Store the releases partitioned by year under this run's folder and read them back."""
-    return store.store_release_table(_releases(spark, tables_dir), run_dir(spark, "release_table"))
+    """Store the releases partitioned by year, replacing the stored table, and read them back."""
+    return store.store_release_table(_releases(spark, tables_dir), table_dir(spark, "releases"))
 
 
 def load_release_csv(spark, tables_dir):
@@ -262,10 +265,11 @@ def load_release_csv(spark, tables_dir):
 
 def quarantine_bad_release_lines(spark, tables_dir):
     """Split export lines into typed good rows and quarantined bad lines; return the bad ones."""
-    from releaselens.sources.storage import read_snapshot
+    from releaselens.sources.storage import read_snapshot, write_snapshot
 
     root = run_dir(spark, "release_quarantine")
-    store.quarantine_release_lines(read_feed(spark, tables_dir), f"{root}/loaded", f"{root}/quarantine")
+    counts = store.quarantine_release_lines(read_feed(spark, tables_dir), f"{root}/loaded", f"{root}/quarantine")
+    write_snapshot(spark.createDataFrame([counts], "good long, bad long"), f"{root}/counts")
     return read_snapshot(spark, f"{root}/quarantine")
 
 

@@ -1,8 +1,8 @@
--- Ridge trend of each measure of 'iron comet' on consoles LIKE 'pc', holdout RMSE, value 365 days after the latest release.
+-- Ridge trend of each measure of 'iron comet', holdout RMSE, value 365 days after the latest release.
 WITH rows AS (
   SELECT *, date_diff('day', DATE '1970-01-01', release_date) * 86400 AS x,
          substr(md5(concat_ws('|', '-42', title, console, strftime(release_date, '%Y-%m-%d'))), 1, 4) < 'cccd' AS is_train
-  FROM game_releases WHERE title IS NOT NULL AND console IS NOT NULL AND genre IS NOT NULL AND publisher IS NOT NULL AND developer IS NOT NULL AND (critic_score IS NOT NULL AND NOT isnan(critic_score)) AND (total_sales IS NOT NULL AND NOT isnan(total_sales)) AND (na_sales IS NOT NULL AND NOT isnan(na_sales)) AND (jp_sales IS NOT NULL AND NOT isnan(jp_sales)) AND (pal_sales IS NOT NULL AND NOT isnan(pal_sales)) AND (other_sales IS NOT NULL AND NOT isnan(other_sales)) AND release_date IS NOT NULL AND lower(title) LIKE '%iron comet%' AND lower(console) LIKE 'pc'
+  FROM game_releases WHERE title IS NOT NULL AND console IS NOT NULL AND genre IS NOT NULL AND publisher IS NOT NULL AND developer IS NOT NULL AND (critic_score IS NOT NULL AND NOT isnan(critic_score)) AND (total_sales IS NOT NULL AND NOT isnan(total_sales)) AND (na_sales IS NOT NULL AND NOT isnan(na_sales)) AND (jp_sales IS NOT NULL AND NOT isnan(jp_sales)) AND (pal_sales IS NOT NULL AND NOT isnan(pal_sales)) AND (other_sales IS NOT NULL AND NOT isnan(other_sales)) AND release_date IS NOT NULL AND lower(title) LIKE '%iron comet%'
 ), info AS (
   SELECT count(*) AS n_rows, count(*) FILTER (WHERE is_train) AS n_train,
          count(*) FILTER (WHERE NOT is_train) AS n_test, max(release_date) + 365 AS next_release_date

@@ -1,5 +1,4 @@
--- Releases (rows with a title) per publisher and year, years 2015 to 2020.
+-- Releases (rows with a title) per publisher and year.
 SELECT publisher, CAST(year(release_date) AS BIGINT) AS year, CAST(count(title) AS BIGINT) AS release_count
 FROM game_releases
-WHERE release_date BETWEEN DATE '2015-01-01' AND DATE '2020-12-31'
 GROUP BY 1, 2

@@ -1,7 +1,6 @@
--- Zero-filled year x publisher release counts for the 10 publishers with most releases, 2015 to 2020.
+-- Zero-filled year x publisher release counts for the 10 publishers with most releases.
 WITH kept AS (
   SELECT publisher, title, year(release_date) AS year FROM game_releases
-  WHERE release_date BETWEEN DATE '2015-01-01' AND DATE '2020-12-31'
 ), top AS (
   SELECT publisher FROM kept WHERE publisher IS NOT NULL GROUP BY publisher
   ORDER BY count(title) DESC, publisher ASC LIMIT 10

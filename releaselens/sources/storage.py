@@ -48,6 +48,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/releaselens/{job}/{run_id()}"
 
 
+def table_dir(spark: SparkSession, table: str) -> str:
+    """The folder of a table that later runs replace, under the shared folder."""
+    return f"{shared_dir(spark)}/releaselens/tables/{table}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -20,12 +20,15 @@ def store_release_table(df: DataFrame, table_dir: str) -> DataFrame:
     A reader filtering on release_year scans only the matching folders.
     """
     rows = df.select(*LOADED_COLUMNS, release_year().cast("int").alias("release_year"))
-    write_snapshot(rows, table_dir, partition_by=["release_year"])
-    return read_release_table(df.sparkSession, table_dir)
+    written = write_snapshot(rows, table_dir, partition_by=["release_year"])
+    return _typed(df.sparkSession.read.parquet(written))
 
 
 def read_release_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    stored = read_snapshot(spark, table_dir)
+    return _typed(read_snapshot(spark, table_dir))
+
+
+def _typed(stored: DataFrame) -> DataFrame:
     return stored.select(*LOADED_COLUMNS, F.col("release_year").cast("int"))
 
 
@@ -40,17 +43,14 @@ def load_release_table(lines: DataFrame, table_dir: str) -> DataFrame:
 def quarantine_release_lines(lines: DataFrame, table_dir: str, quarantine_dir: str) -> dict[str, int]:
     """Write good lines as typed rows and bad lines with their reason; return both counts.
 
-    The lines are classified once and the classified frame is persisted, so
-    the two outputs and the counts come from one parse of the input.
+    The lines are classified once and kept in the checkpoint folder, so the two
+    outputs and the counts come from one parse of the input.
     """
-    classified = classify_release_lines(lines).persist()
-    try:
-        write_snapshot(good_rows(classified), table_dir)
-        write_snapshot(bad_lines(classified), quarantine_dir)
-        counts = classified.agg(
-            F.count_if(F.col("reason").isNull()).alias("good"),
-            F.count_if(F.col("reason").isNotNull()).alias("bad"),
-        ).first()
-    finally:
-        classified.unpersist()
+    classified = classify_release_lines(lines).checkpoint()
+    write_snapshot(good_rows(classified), table_dir)
+    write_snapshot(bad_lines(classified), quarantine_dir)
+    counts = classified.agg(
+        F.count_if(F.col("reason").isNull()).alias("good"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad"),
+    ).first()
     return {"good": int(counts["good"]), "bad": int(counts["bad"])}

@@ -10,7 +10,7 @@ import os
 
 import pytest
 from compare import compare, duck
-from conftest import data_dir
+from table_dirs import data_dir
 
 from releaselens.plans import jobs
 from releaselens.plans.sql import oracle_texts
