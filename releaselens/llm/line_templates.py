@@ -9,13 +9,12 @@ Everything is done with DataFrame functions.  A template shared by a large part
 to one row per task before it is shuffled.
 
 A line stays in the document whose id and text have the smallest hash, and within a document repeated lines
-are left alone.  Tokens stand between blanks; lines of fewer than MIN_TOKENS always stay.  Null and empty texts stay as they are.
-Rows that are equal in id and text count as one document.
+are left alone.  Tokens stand between blanks; lines of fewer than MIN_TOKENS always stay.  Null and empty
+texts stay as they are.  Rows that are equal in id and text count as one document.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
