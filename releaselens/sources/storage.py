@@ -29,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir"
     )
     if found:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(found)
         return found.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -38,6 +40,12 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_id() -> str:
     """A name that sorts by creation time and is unique across runs."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

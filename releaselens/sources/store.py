@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from releaselens.functions.columns import release_year
 from releaselens.schema import LOADED_COLUMNS
 from releaselens.sources.feed import bad_lines, classify_release_lines, good_rows
-from releaselens.sources.storage import read_snapshot, write_snapshot
+from releaselens.sources.storage import checkpointed, read_snapshot, write_snapshot
 
 
 def store_release_table(df: DataFrame, table_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def quarantine_release_lines(lines: DataFrame, table_dir: str, quarantine_dir: s
     The lines are classified once and kept in the checkpoint folder, so the two
     outputs and the counts come from one parse of the input.
     """
-    classified = classify_release_lines(lines).checkpoint()
+    classified = checkpointed(classify_release_lines(lines))
     write_snapshot(good_rows(classified), table_dir)
     write_snapshot(bad_lines(classified), quarantine_dir)
     counts = classified.agg(
