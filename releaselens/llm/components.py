@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releaselens.sources.storage import shared_dir
+
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours (the larger ones, or the smaller ones and itself) to its smallest one."""
@@ -26,6 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     that grows with the logarithm of the graph's size, also for long chains.  Each step is kept in the
     checkpoint folder.
     """
+    shared_dir(links.sparkSession)  # checkpoints go there
     a, b = links.columns
     ordered = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     edges, before = ordered.distinct().checkpoint(), None

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releaselens.llm.words import plain_words, text_blocks
+from releaselens.sources.storage import shared_dir
 
 WINDOW = 10
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -96,6 +97,7 @@ def with_benchmark_places(
     larger than `item_bytes` is searched for block by block; what is found so far is kept with the
     documents in the shared folder between the passes.
     """
+    shared_dir(docs.sparkSession)  # checkpoints go there
     found = docs
     for number, block in enumerate(_item_blocks(items, item_id_col, item_text_col, item_bytes)):
         shared = docs.sparkSession.sparkContext.broadcast(block)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releaselens.llm.words import text_blocks
+from releaselens.sources.storage import shared_dir
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MIN_WORDS = 50
@@ -89,6 +90,7 @@ def host_verdicts(
     `failed` adds the other rules.  The measures are kept in the shared folder, so that the
     texts are read once for both the sums by host and the result.
     """
+    shared_dir(docs.sparkSession)  # checkpoints go there
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     base = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     others = (
