@@ -13,8 +13,11 @@ Equal sets are one node from the start, so that copies cost nothing.  The others
 A set is light as long as its subsets number no more than its blocks would.
 
 Within a list sets are first compared with its smallest member only.  Most lists are one component after
-that, and are done.  In the others, every pair of different components that meets in enough lists is
-compared too, so that no link is lost.
+that, and are done.  In the others, sets of different components are compared too, so that no link is lost.
+
+Before texts are fetched, pairs are compared by marks: bit i of a set tells whether the number of its
+shingles with hash i is odd.  Two sets' marks differ in no more bits than the sets do in shingles, so a
+pair with too many different bits can't be linked.
 
 Sets are compared by 64-bit hashes of all their shingles.  A document with fewer words than a shingle is one
 shingle; one without words, or null, has none and is linked with nothing.  Rows that share an id are linked
@@ -29,14 +32,15 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releaselens.llm.components import connected_components
+from releaselens.llm.stored import stored
 from releaselens.llm.words import blank_separated, text_blocks
-from releaselens.sources.storage import run_dir
 
 SHINGLE = 3
+MARKS = 8  # 64-bit words of marks of each set
 SPARE = 3  # blocks more than there must be for one to agree; a set with no more empty blocks leaves them out
 WIDTH = 1.5  # largest size in a class of heavy sets, by the smallest
 
@@ -71,7 +75,7 @@ class Keys:
         self.percent = percent
         self.edges: dict[int, np.ndarray] = {}  # hashes at which blocks begin, by number of blocks
         size = 1
-        while comb(size + 1, self.differences(size + 1)) <= self.differences(size + 1) + 1 + SPARE + size:
+        while (most := self.differences(size + 1)) < 2 and comb(size + 1, most) <= most + 1 + SPARE + size:
             size += 1
         self.light = size
 
@@ -90,9 +94,12 @@ class Keys:
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
         size, found = len(shingles), []
-        if size <= self.light and self.differences(self.light):
+        if size <= self.light:
             whole = shingles.sum(dtype=np.uint64)
-            found.append(_mix(np.append(whole - shingles, whole)))  # without one, and all
+            if 100 * size >= self.percent * (size + 1):  # a set with one more may be linked
+                found.append(_mix(whole[None]))
+            if 100 * (size - 1) >= self.percent * size:  # and so may one with one less
+                found.append(_mix(whole - shingles))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(shingles), dtype=np.uint64)])
         for largest in self.classes(size):
             count = self.differences(largest) + 1 + SPARE
@@ -105,72 +112,112 @@ class Keys:
 
 
 def _linked(texts: pa.Array, others: pa.Array, size: int, percent: int) -> np.ndarray:
-    (a, a_ends), (b, b_ends) = shingle_sets(texts, size), shingle_sets(others, size)
-    found = np.zeros(len(texts), bool)
-    for i in range(len(texts)):
-        one, other = a[a_ends[i] : a_ends[i + 1]], b[b_ends[i] : b_ends[i + 1]]
+    distinct = pa.concat_arrays([texts, others]).dictionary_encode()
+    shingles, ends = shingle_sets(distinct.dictionary, size)
+    codes, found = distinct.indices.to_numpy(), np.zeros(len(texts), bool)
+    for i, (a, b) in enumerate(zip(codes[: len(texts)], codes[len(texts) :])):
+        one, other = shingles[ends[a] : ends[a + 1]], shingles[ends[b] : ends[b + 1]]
         both = len(np.intersect1d(one, other, assume_unique=True))
         found[i] = 100 * both >= percent * (len(one) + len(other) - both)
     return found
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """At least two bits for each shingle; the number of words is MARKS times a power of two."""
+    bits = 64 * MARKS
+    while bits < 2 * len(shingles):
+        bits *= 2
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _differing(marks: pa.Array, others: pa.Array) -> np.ndarray:
+    """Bits in which pairs of marks differ, the longer ones folded to the length of the shorter."""
+    found = np.zeros(len(marks), np.int64)
+    for i, pair in enumerate(zip(marks, others)):
+        one, other = sorted((np.frombuffer(m.as_buffer(), np.uint64) for m in pair), key=len)
+        found[i] = np.bitwise_count(one ^ np.bitwise_xor.reduce(other.reshape(-1, len(one)))).sum()
+    return found
+
+
+def _may_link(differing: Column, percent: int) -> Column:
+    """Whether sets of sizes n_a and n_b can be linked if so many bits of their marks differ."""
+    return differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
 def similar_documents(
     docs: DataFrame, percent: int = 90, size: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Per document: doc_id, row (a hash of id and text), n_shingles, root (its component) and component_id."""
-    spark = docs.sparkSession
     keys = Keys(percent)
     row = F.xxhash64(id_col, text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), row.alias("row"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies within a task give their keys once
         for block in (b for batch in batches for b in text_blocks(batch, "text")):
             shingles, ends = shingle_sets(block.column("text"), size)
             sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:])]
             nodes = _mix(np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)).view(np.int64)
-            found = [keys.of(s).view(np.int64) for s in sets]
+            found = []
+            for node, shingle_set in zip(nodes.tolist(), sets):
+                found.append(keys.of(shingle_set[:0] if node in seen else shingle_set).view(np.int64))
+                seen.add(node)
             bounds = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(bounds, np.concatenate(found))
-            columns = [block.column("doc_id"), block.column("row"), pa.array(np.diff(ends)), pa.array(nodes), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "node", "keys"])
-
-    folder = run_dir(spark, "shingle_join")
-    kinds = "doc_id long, row long, n_shingles long, node long, keys array<long>"
-    texts.mapInArrow(describe, kinds).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    entries = sets.select("node", F.explode("keys").alias("key"))
+            marks = [_marks(s) for s in sets]
+            folded = [np.bitwise_xor.reduce(m.reshape(-1, MARKS)).view(np.int64) for m in marks]
+            short = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * MARKS, np.concatenate(folded))
+            columns = [block.column("doc_id"), block.column("row"), pa.array(np.diff(ends)), pa.array(nodes)]
+            columns += [short, pa.array([m.tobytes() for m in marks], pa.binary()), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n", "node", "short", "marks", "keys"])
+
+    kinds = "doc_id long, row long, n long, node long, short array<long>, marks binary, keys array<long>"
+    sets = stored(texts.mapInArrow(describe, kinds), "shingle_sets")
+    nodes = stored(sets.select("node", "row", "n", "short", "marks").dropDuplicates(["node"]), "shingle_nodes")
+
+    entries = sets.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    entries.join(shared.select("key", "least"), "key").distinct().write.parquet(f"{folder}/lists")
-    lists = spark.read.parquet(f"{folder}/lists")
+    lists = stored(entries.join(shared.select("key", "least"), "key").distinct(), "shingle_lists")
 
     same = F.arrow_udf(lambda a, b: pa.array(_linked(a, b, size, percent)), "boolean")
+    differing = F.arrow_udf(lambda a, b: pa.array(_differing(a, b)), "long")
+    short_differing = sum(F.bit_count(F.col("short_a")[i].bitwiseXOR(F.col("short_b")[i])) for i in range(MARKS))
+
+    def described(pairs: DataFrame, marks: str) -> DataFrame:
+        """The pairs with both nodes' sizes and marks."""
+        for x in "ab":
+            pairs = pairs.join(nodes.select("node", "n", marks).toDF(x, f"n_{x}", f"{marks}_{x}"), x)
+        return pairs
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) of nodes that are linked, by the texts of one row of each."""
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        rows = sets.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row"))
-        found = texts.join(rows, "row").select("node", "text").dropDuplicates(["node"])
-        found.write.parquet(kept := f"{run_dir(spark, 'shingle_join')}/texts")
-        one, other = (spark.read.parquet(kept).toDF(name, f"text_{name}") for name in ("a", "b"))
-        return pairs.join(one, "a").join(other, "b").where(same("text_a", "text_b")).select("a", "b").checkpoint()
+        near = described(pairs, "marks").where(_may_link(differing("marks_a", "marks_b"), percent))
+        near = stored(near.select("a", "b"), "shingle_pairs")
+        wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        rows = nodes.join(wanted, "node").select("node", "row")
+        found = stored(texts.join(rows, "row").select("node", "text").dropDuplicates(["node"]), "shingle_texts")
+        with_texts = near.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
+        return stored(with_texts.where(same("text_a", "text_b")).select("a", "b"), "shingle_links")
 
     stars = lists.where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
-    linked = links(stars.checkpoint())
+    linked = links(described(stars, "short").where(_may_link(short_differing, percent)).select("a", "b"))
     roots = connected_components(linked)
 
     placed = lists.join(roots, "node", "left").select("key", "node", "least", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("key")
-    open_lists = placed.join(mixed, "key").checkpoint()
-    one, other = open_lists.toDF("key", "a", "least", "ra"), open_lists.toDF("key", "b", "least_b", "rb")
-    meeting = one.join(other, "key").where("a > b AND ra != rb").groupBy("a", "b").agg(
-        F.count("*").alias("lists"), F.bool_or(F.col("b") == F.col("least")).alias("compared")
-    )
-    rest = meeting.where(~F.col("compared")).select("a", "b").checkpoint()
+    open_lists = placed.join(mixed, "key").join(nodes.select("node", "n", "short"), "node")
+    open_lists = stored(open_lists, "open_lists")
+    one = open_lists.toDF("a", "key", "least", "root_a", "n_a", "short_a")
+    other = open_lists.drop("least").toDF("b", "key", "root_b", "n_b", "short_b")
+    apart = F.expr("a > b AND root_a != root_b")
+    meeting = one.join(other, "key").where(apart & _may_link(short_differing, percent))
+    rest = meeting.groupBy("a", "b").agg(F.bool_or(F.col("b") == F.col("least")).alias("compared"))
+    rest = stored(rest.where("NOT compared").select("a", "b"), "open_pairs")
     if not rest.isEmpty():
         roots = connected_components(linked.union(links(rest)))
 
-    joined = sets.drop("keys").join(roots, "node", "left")
+    joined = sets.select("doc_id", "row", F.col("n").alias("n_shingles"), "node").join(roots, "node", "left")
     joined = joined.withColumn("root", F.coalesce("root", "node"))
     least_ids = joined.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
