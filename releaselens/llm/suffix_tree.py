@@ -1,17 +1,20 @@
-"""Text probabilities from a probabilistic suffix tree over the characters of words.
+"""Text probabilities from probabilistic suffix trees, over the words of texts and the characters of words.
 
-Each character of a word, its end and the end of the text are predicted from the characters before them in
-the word, as many as the tree holds.  A context is in the tree if it is frequent enough and if what follows
-it diverges from what follows its shorter form.  The longest context in the tree gives the distribution,
-smoothed with those of its shorter forms, so that every text has a probability.
+A token, which is a word or the end of a text, is predicted from up to CONTEXT_WORDS tokens before it.  A
+sequence of tokens counts if training texts have it LEAST_COUNT times.  A context is in the tree if what
+follows it diverges from what follows its shorter form.  The longest context in the tree gives the
+distribution, smoothed with those of its shorter forms, so that every text has a probability.
 
-A word seen in training also counts as a whole: its probability is its share of all tokens, smoothed with
-that from the tree, which has the weight of the number of distinct words.
+Without context, a token's probability is its share of all tokens, smoothed with that of its spelling, which
+has the weight of the number of distinct words.  The spelling's comes from a tree over the characters of
+words: each character, the end of the word and the end of the text are predicted from up to DEPTH characters
+before them in the word.
 
-The corpus is counted as words: texts are coded against the distinct words of their block, the counts of
-equal words meet in one shuffle, and the tree grows from the counted words.  A word's count and probability
-then go back to each block that has it, once, where they are summed by text.  What is broadcast holds at most
-(DEPTH + 1) / LEAST_SHARE symbols in context, whatever the size of the corpus.
+Texts are coded against the distinct words of their block, and the counts of equal words meet in one shuffle.
+A word's count and probability then go back to each block that has it, once.  Sequences of tokens do the same,
+one length after the other: a block gives each of its sequences once, and gets back those that count.  So the
+tree over words is a table that grows with the corpus.  Of the tree over characters, what is broadcast holds at
+most (DEPTH + 1) / LEAST_SHARE symbols in context.
 
 A null or empty text has only its end.  Rows with the same id are scored one by one.  Without training texts
 every symbol is equally likely.
@@ -24,13 +27,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from releaselens.llm.stored import stored
 from releaselens.llm.words import blank_separated, text_blocks
 from releaselens.sources.storage import run_dir
 
-DEPTH = 4  # symbols in the longest context
+CONTEXT_WORDS = 2  # tokens in the longest context
+LEAST_COUNT = 4  # occurrences of a sequence of tokens in training texts
+DEPTH = 4  # symbols in the longest context within a word
 LEAST_SHARE = 1e-6  # of all symbols, for a symbol in a context
 LEAST_GAIN = 8.0  # log-likelihood, in nats, that a context must add to stay
 SMOOTHING = 4.0  # weight of the shorter context, in symbols
@@ -38,6 +44,7 @@ SYMBOLS = 0x110003
 LOG2 = float(np.log10(2))
 END_OF_TEXT, END, START = 0x110000, 0x110001, 0x110002
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+LAST_TOKEN = 1 << 62  # stands for the end of a text among the ids of words
 
 
 def _symbols(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,6 +182,68 @@ BLOCKS = (
 )
 
 
+ANSWERS = ["length", "place", "id", "count", "chance"]
+
+
+class Tokens:
+    """The tokens of a block's texts in a row, with their log10 probabilities by the contexts seen so far.
+
+    Answers of length 0 are the block's words, with their places.  Those of length n are sequences of n
+    context tokens and one more that count, and those of length -n are contexts in the tree, with how often
+    they occur and the weight that they leave to their shorter form.
+    """
+
+    def __init__(self, bounds: np.ndarray, codes: np.ndarray, answers: dict[str, np.ndarray], chances: np.ndarray, end: float):
+        texts = np.arange(len(bounds) - 1)
+        self.answers, self.starts = answers, bounds[:-1] + texts
+        self.owner = np.repeat(texts, np.diff(bounds) + 1)
+        inner = np.ones(len(self.owner), bool)
+        inner[bounds[1:] + texts] = False
+        ids = np.full(len(chances), -1, np.int64)
+        counted = (answers["length"] == 0) & (answers["count"] >= LEAST_COUNT)
+        ids[answers["place"][counted]] = answers["id"][counted]
+        self.token, self.chance = np.full(len(inner), LAST_TOKEN, np.int64), np.full(len(inner), end)
+        self.token[inner], self.chance[inner] = ids[codes], chances[codes]
+        self.counted = self.known = self.token >= 0  # whether the token counts, and the sequence that ends with it
+        self.sequence = self.token.view(np.uint64)
+
+    def extend(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sequences one token longer, their contexts, and whether the contexts count."""
+        context, counts = np.roll(self.sequence, 1), np.roll(self.known, 1)
+        counts[self.starts] = False
+        whole = (context ^ (context >> np.uint64(29))) * FACTOR + self.token.view(np.uint64) + np.uint64(1)
+        return whole, context, counts
+
+    def _answered(self, length: int, wanted: np.ndarray, **missing: float) -> list[np.ndarray]:
+        here = np.flatnonzero(self.answers["length"] == length)
+        keys = self.answers["id"][here].view(np.uint64)
+        order = np.argsort(keys)
+        return [_look_up(keys[order], self.answers[c][here][order], wanted, m) for c, m in missing.items()]
+
+    def predict(self, length: int) -> None:
+        """Take contexts of this length into account."""
+        whole, context, counts = self.extend()
+        seen, rest = self._answered(-length, context, count=0, chance=1.0)
+        total = np.where(counts & self.counted, *self._answered(length, whole, count=0), 0)
+        in_tree = counts & (seen > 0)
+        self.chance = self.chance + np.where(in_tree, np.log10(rest), 0.0)
+        follows = in_tree & (total > 0)
+        share = np.log2(total[follows] / (seen[follows] + SMOOTHING))
+        self.chance[follows] = np.logaddexp2(share, self.chance[follows] / LOG2) * LOG2
+        self.sequence, self.known = whole, total > 0
+
+
+def _word_contexts(sequences: DataFrame, seen: DataFrame) -> DataFrame:
+    """The contexts of counted sequences that pass the divergence test: context, seen and rest."""
+    total = F.col("total")
+    sums = sequences.groupBy("context").agg(
+        F.sum("total").alias("followed"), F.sum(total * (F.log(total) - F.col("chance") * float(np.log(10)))).alias("gain")
+    )
+    passed = sums.join(seen, "context").where(F.col("gain") - F.col("followed") * F.log("seen") >= LEAST_GAIN)
+    rest = (F.col("seen") - F.col("followed") + SMOOTHING) / (F.col("seen") + SMOOTHING)
+    return passed.select("context", "seen", rest.alias("rest"))
+
+
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the documents that aren't held out, and score all.
 
@@ -189,12 +258,12 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     blocks = spark.read.parquet(f"{folder}/blocks")
 
     pairs = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("p")).select("p.words", "p.counts")
-    pairs.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count")).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
+    counted = pairs.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+    words = stored(counted.withColumn("id", F.monotonically_increasing_id()), "suffix_tree_words")
     texts = blocks.agg(F.sum(F.size(F.filter("held_out", lambda h: ~h)))).first()[0] or 0
     tokens, distinct = words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     tokens, distinct = (tokens or 0) + texts, distinct + (texts > 0)
-    tree = grow_tree(words.unionByName(spark.createDataFrame([("", texts)], "word string, count long")))
+    tree = grow_tree(words.drop("id").unionByName(spark.createDataFrame([("", texts)], "word string, count long")))
     shared = spark.sparkContext.broadcast(tree)
 
     def chances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -209,11 +278,43 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         seen = np.log10(np.maximum(counts, 1e-300) / (tokens + weight))
         return np.logaddexp2(seen / LOG2, (chance + np.log10(weight / (tokens + weight))) / LOG2) * LOG2
 
+    end = float(mixed(texts, tree.word_chances([""])[0]))
+
+    def flat(block: pa.Table, name: str) -> np.ndarray:
+        return block.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+    def tokens_of(block: pa.Table, answers: pa.Table, longest: int) -> tuple[Tokens, np.ndarray]:
+        """The block's tokens, predicted from contexts of up to this length, and its words' counts."""
+        found = {c: answers.column(c).to_numpy() for c in ANSWERS}
+        own = found["length"] == 0
+        counts, chance = np.zeros(own.sum(), np.int64), np.zeros(own.sum())
+        counts[found["place"][own]], chance[found["place"][own]] = found["count"][own], found["chance"][own]
+        row = Tokens(flat(block, "bounds").astype(np.int64), flat(block, "codes"), found, mixed(counts, chance), end)
+        for length in range(1, longest + 1):
+            row.predict(length)
+        return row, counts
+
+    def sequences_after(longest: int):
+        def sequences(block: pa.Table, answers: pa.Table) -> pa.Table:
+            row, _ = tokens_of(block, answers, longest)
+            whole, context, counts = row.extend()
+            here = np.flatnonzero(counts & row.counted)
+            distinct, first, which = np.unique(whole[here], return_index=True, return_inverse=True)
+            training = ~flat(block, "held_out")[row.owner[here]]
+            columns = {
+                "block": np.full(len(distinct), block.column("block")[0].as_py(), np.int64),
+                "sequence": distinct.view(np.int64),
+                "context": context[here][first].view(np.int64),
+                "count": np.bincount(which, training, len(distinct)).astype(np.int64),
+                "chance": row.chance[here][first],
+            }
+            return pa.table(columns)
+
+        return sequences
+
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, bounds = (block.column(c).combine_chunks().flatten().to_numpy() for c in ("codes", "bounds"))
-        counts, chance = np.zeros(answers.num_rows, np.int64), np.zeros(answers.num_rows)
-        place = answers.column("place").to_numpy()
-        counts[place], chance[place] = answers.column("count").to_numpy(), answers.column("chance").to_numpy()
+        row, counts = tokens_of(block, answers, CONTEXT_WORDS)
+        codes, bounds = flat(block, "codes"), flat(block, "bounds")
 
         def by_text(values: np.ndarray) -> np.ndarray:
             owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -226,14 +327,34 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
             "n_known": pa.array(by_text(counts > 0).astype(np.int64) + (texts > 0)),
             "train_tokens": pa.array(np.full(len(bounds) - 1, tokens, np.int64)),
             "base_score": pa.array(by_text(base(counts)) + base(texts)),
-            "score": pa.array(by_text(mixed(counts, chance)) + mixed(texts, tree_end)),
+            "score": pa.array(np.bincount(row.owner, row.chance, len(bounds) - 1)),
         }
         return pa.table(columns)
 
-    tree_end = float(tree.word_chances([""])[0])
+    def answer(rows: DataFrame, length: int, id_col: str, count: str, chance: Column) -> DataFrame:
+        columns = [F.lit(length).alias("length"), F.lit(-1).alias("place"), F.col(id_col).alias("id")]
+        return rows.select("block", *columns, F.col(count).alias("count"), chance.alias("chance"))
+
     scored = words.withColumn("chance", F.arrow_udf(chances, "double")("word"))
     asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    answers = asked.join(scored, "word").select("block", "place", "count", "chance")
+    answers = stored(asked.join(scored, "word").select("block", F.lit(0).alias("length"), *ANSWERS[1:]), "suffix_tree_answers")
     texts_of = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "held_out", "bounds", "codes").groupBy("block")
+
+    often = F.col("count") >= LEAST_COUNT
+    seen = words.where(often).select(F.col("id").alias("context"), F.col("count").alias("seen"))
+    holders = answers.where(often).select("block", F.col("id").alias("context"))
+    kinds = "block long, sequence long, context long, count long, chance double"
+    same = Window.partitionBy("sequence")
+    for length in range(1, CONTEXT_WORDS + 1):
+        found = texts_of.cogroup(answers.groupBy("block")).applyInArrow(sequences_after(length - 1), kinds)
+        found = found.withColumns({"total": F.sum("count").over(same), "least": F.min("block").over(same)})
+        found = stored(found.where(F.col("total") >= LEAST_COUNT).drop("count"), "suffix_tree_sequences")
+        once = found.where("block = least")
+        contexts = holders.join(_word_contexts(once, seen), "context")
+        known = answer(found, length, "sequence", "total", F.lit(0.0))
+        answers = answers.union(known).union(stored(answer(contexts, -length, "context", "seen", F.col("rest")), "suffix_tree_contexts"))
+        seen = once.select(F.col("sequence").alias("context"), F.col("total").alias("seen"))
+        holders = found.select("block", F.col("sequence").alias("context"))
+
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return texts_of.cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -39,6 +40,26 @@ def test_held_out_prose_is_likelier_than_its_words_backwards(spark):
     assert all(rows[i].score > 0.8 * rows[30 + i].score for i in range(5))
 
 
+def test_word_order_counts(spark):
+    phrases = [prose(8, i).replace("\n", " ") for i in range(12)]
+    rnd = random.Random(1)
+    texts = [" ".join(rnd.choices(phrases, k=10)) for _ in range(60)]
+    shuffled = [" ".join(rnd.sample(t.split(), len(t.split()))) for t in texts[:5]]
+    rows = sorted(score_documents(documents(spark, [*texts, *shuffled]), F.expr("doc_id < 5 or doc_id >= 60")).collect())
+    for i in range(5):
+        assert rows[i].base_score == pytest.approx(rows[60 + i].base_score)
+        assert rows[i].score > 0.5 * rows[60 + i].score
+
+
+def test_chances_of_the_next_word_sum_to_one(spark):
+    texts = ["a b c"] * 9 + ["a c b"] * 5 + ["b c a"] * 6
+    asked = ["a b", "a c", "a a", "a", "c b", "c c", "c a", "c"]
+    rows = score_documents(documents(spark, [*texts, *asked]), F.col("doc_id") >= len(texts)).collect()
+    score = {r.doc_id - len(texts): r.score for r in rows}
+    assert all(score[i] < 0 for i in range(len(asked)))
+    assert sum(10 ** score[i] for i in range(len(asked))) < 1
+
+
 def test_what_follows_a_beginning_sums_to_one(spark):
     words = [("the", 50), ("then", 20), ("than", 9), ("hat", 4), ("", 10)]
     tree = grow_tree(spark.createDataFrame(words, "word string, count long"))
