@@ -231,12 +231,16 @@ def one_of_each(
 ) -> DataFrame:
     """The documents, with all their columns, but only one of each component.
 
-    It is the one with the smallest id and, among equal ids, hash of the text.  Rows that are equal in both
-    stay or go together.  Documents without words all stay.
+    It is the one with the smallest id and, among equal ids, hash of the text.  Of rows that are equal in both,
+    any one stays.  Documents without words all stay.
     """
     found = similar_documents(docs, percent, size, id_col, text_col).where("n_shingles > 0")
+    found = stored(found.select("doc_id", "row", "root"), "shingle_components")
     order = F.struct("doc_id", "row")
     kept = found.groupBy("root").agg(F.min(order).alias("kept")).select("kept.row")
-    gone = found.select("row").join(kept, "row", "left_anti").distinct().withColumnRenamed("row", "_gone")
+    gone = found.select("row").join(kept, "row", "left_anti").distinct()
+    repeated = found.groupBy("row").count().where("count > 1").join(kept, "row").select("row")
     rows = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")
+    single = rows.join(gone.union(repeated).toDF("_other"), F.col("_row") == F.col("_other"), "left_anti")
+    copies = rows.join(repeated.toDF("_other"), F.col("_row") == F.col("_other"), "left_semi")
+    return single.unionByName(copies.dropDuplicates(["_row"])).drop("_row")

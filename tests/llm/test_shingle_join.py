@@ -9,7 +9,7 @@ import pytest
 from odd_texts import ODD, documents, prose
 
 from releaselens.llm.components import connected_components
-from releaselens.llm.shingle_join import similar_documents
+from releaselens.llm.shingle_join import one_of_each, similar_documents
 
 
 def expected(texts, percent, size):
@@ -56,6 +56,12 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_rows_equal_in_id_and_text(spark):
+    rows = [(7, "a b c d e f")] * 5 + [(None, "q r s t u v")] * 3 + [(8, "g h i j k l"), (9, " "), (9, " "), (None, None), (None, None)]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [rows[0], rows[5], *rows[8:]]))
+
+
 def test_long_chains_become_one_component(spark):
     links = spark.range(1, 300).selectExpr("id a", "id - 1 b").union(spark.createDataFrame([(900, 901)]))
     roots = {r.node: r.root for r in connected_components(links).collect()}
