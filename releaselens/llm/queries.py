@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releaselens.llm.chat_parts import format_conversations, formatted_text, read_turns, text_only, trained_text
 from releaselens.llm.decontaminate import items_found, with_benchmark_places, words_hit
 from releaselens.llm.host_rules import MEASURES, host_verdicts
 from releaselens.llm.licenses import with_licenses
@@ -116,3 +117,20 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of every document among those that share nine tenths of their three-word shingles."""
     found = similar_documents(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain texts, and describe each by what is read back from its formatted form."""
+    chats = format_conversations(turns, text_only("text"))
+    read = chats.select("conv_id", "attached_tokens", formatted_text().alias("text"), trained_text().alias("trained"))
+    read = read.withColumn("turns", read_turns(F.col("text")))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), F.array_join(t["parts"]["text"], ""), F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "attached_tokens",
+    )
