@@ -21,6 +21,7 @@ from releaselens.llm.shingle_join import similar_documents
 from releaselens.llm.suffix_tree import score_documents
 from releaselens.llm.token_files import read_token_files, write_token_files
 from releaselens.llm.web_archive import read_archive, write_archive
+from releaselens.llm.whitening import fit_whitening, identity_error, whitened
 from releaselens.sources.storage import run_dir
 
 
@@ -134,3 +135,21 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.length("text").cast("long").alias("formatted_chars"),
         "attached_tokens",
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the main components of all, with unit variance, and how well that succeeded."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors)
+    found = vectors.withColumn("result", whitened(vectors, model)).where("result IS NOT NULL")
+    error = identity_error(found.select("result.whitened"), "whitened", model)
+    shares = F.array(*map(F.lit, model.explained.tolist()))
+    return found.select("vec_id", "result.deviation", F.posexplode("result.whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
