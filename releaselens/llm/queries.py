@@ -15,6 +15,7 @@ from releaselens.llm.decontaminate import items_found, with_benchmark_places, wo
 from releaselens.llm.host_rules import MEASURES, host_verdicts
 from releaselens.llm.licenses import with_licenses
 from releaselens.llm.line_templates import drop_recurring_lines
+from releaselens.llm.manifest import folded_root, proof_digest, row_digest, with_proofs
 from releaselens.llm.neighbour_vote import GOOD, fit_quality_model, with_quality_score
 from releaselens.llm.piece_sampling import with_decoded_text, with_sampled_pieces
 from releaselens.llm.shingle_join import similar_documents
@@ -153,3 +154,20 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get(shares, F.col("place")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Build the manifest of documents and check each one's `delivered_text` against it."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    docs = docs.withColumn("delivered", row_digest([*fields, "delivered_text"]))
+    proofs = with_proofs(docs, row_digest([*fields, "text"]), keep=["doc_id", "delivered"])
+    checked = proofs.withColumn("folded_root", folded_root("row.delivered"))
+    return checked.select(
+        "row.doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest().alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
