@@ -8,15 +8,19 @@ DataFrames, for callers with other inputs or parameters.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releaselens.plans import catalog, forecasts, quality, rankings, statistics
+from releaselens.plans import catalog, forecasts, missing_sales, quality, rankings, statistics, weekly_forecast
 from releaselens.sources import store
-from releaselens.sources.storage import run_dir, table_dir
+from releaselens.sources.storage import read_snapshot, run_dir, table_dir, write_snapshot
 from releaselens.sources.tables import read_feed, read_releases, read_reports
 from releaselens.streaming import reports as report_jobs
 
+log = logging.getLogger(__name__)
+
 # Parameters of the standard report.
 SERIES = "iron comet"
 PLATFORM = "PC"
@@ -258,6 +262,13 @@ def store_release_table(spark, tables_dir):
     return store.store_release_table(_releases(spark, tables_dir), table_dir(spark, "releases"))
 
 
+def refresh_release_table(spark, tables_dir):
+    """Store the releases, then bring the stored table up to date from the export lines."""
+    table = run_dir(spark, "refreshed_releases")
+    store.store_release_table(_releases(spark, tables_dir), table)
+    return store.refresh_release_table(read_feed(spark, tables_dir), table)
+
+
 def load_release_csv(spark, tables_dir):
     """Parse every stored export line into typed rows, store them and read them back."""
     return store.load_release_table(read_feed(spark, tables_dir), run_dir(spark, "loaded_releases"))
@@ -265,8 +276,6 @@ def load_release_csv(spark, tables_dir):
 
 def quarantine_bad_release_lines(spark, tables_dir):
     """Split export lines into typed good rows and quarantined bad lines; return the bad ones."""
-    from releaselens.sources.storage import read_snapshot, write_snapshot
-
     root = run_dir(spark, "release_quarantine")
     counts = store.quarantine_release_lines(read_feed(spark, tables_dir), f"{root}/loaded", f"{root}/quarantine")
     write_snapshot(spark.createDataFrame([counts], "good long, bad long"), f"{root}/counts")
@@ -301,8 +310,6 @@ def release_analysis_run(spark, tables_dir):
     the source and survives the loss of executors.  Returns one row per
     analysis with its output folder and row count.
     """
-    from releaselens.sources.storage import read_snapshot, write_snapshot
-
     root = run_dir(spark, "release_report")
     write_snapshot(_releases(spark, tables_dir), f"{root}/releases")
     releases = read_snapshot(spark, f"{root}/releases")
@@ -323,3 +330,29 @@ def weekly_units_vs_release_sales(spark, tables_dir):
     """Reported weekly units (current figures) against the release table's regional sales."""
     figures = report_jobs.current_figures(read_reports(spark, tables_dir))
     return report_jobs.units_vs_release_sales(figures, _releases(spark, tables_dir))
+
+
+def _with_error_report(spark: SparkSession, name: str, estimates: DataFrame, errors) -> DataFrame:
+    """Store estimates and their measured error side by side, log the error and return the stored estimates."""
+    root = run_dir(spark, name)
+    write_snapshot(estimates, f"{root}/estimates")
+    stored = read_snapshot(spark, f"{root}/estimates")
+    write_snapshot(errors(stored), f"{root}/errors")
+    log.info("%s: %s", name, read_snapshot(spark, f"{root}/errors").first().asDict())
+    return stored
+
+
+def weekly_units_forecast(spark, tables_dir):
+    """Units of each selling title for the next four weeks, and a backtest whose error is stored beside them."""
+    figures = report_jobs.current_figures(read_reports(spark, tables_dir))
+    forecast = weekly_forecast.weekly_units_forecast(figures)
+    return _with_error_report(spark, "weekly_units_forecast", forecast, weekly_forecast.backtest_error).drop("origin_units")
+
+
+def estimate_missing_sales(spark, tables_dir):
+    """Total sales of releases that lack them; the error on releases held out is stored beside the estimates."""
+    releases = _releases(spark, tables_dir)
+    estimates = missing_sales.estimate_missing_sales(releases)
+    return _with_error_report(
+        spark, "estimate_missing_sales", estimates, lambda stored: missing_sales.holdout_error(stored, releases)
+    )
