@@ -223,28 +223,6 @@ def chart_runs(figures: DataFrame, max_gap_days: int = 28) -> DataFrame:
     ).drop("_run")
 
 
-def report_totals(figures: DataFrame, releases: DataFrame) -> DataFrame:
-    """Regional unit totals per (title, console), flagged when a release row exists."""
-    region_sum = {
-        r: F.coalesce(F.sum(F.when(F.col("region") == r, F.col("units"))), F.lit(0)).cast("long")
-        for r in ("na", "jp", "pal", "other")
-    }
-    totals = figures.groupBy("title", "console").agg(
-        *[v.alias(f"{r}_units") for r, v in region_sum.items()],
-        F.max("week_ending").alias("last_week"),
-    )
-    totals = totals.withColumn(
-        "total_units", F.col("na_units") + F.col("jp_units") + F.col("pal_units") + F.col("other_units")
-    )
-    catalogue = releases.select("title", "console").where(
-        F.col("title").isNotNull() & F.col("console").isNotNull()
-    ).distinct().withColumn("matched", F.lit(True))
-    out = totals.join(catalogue, ["title", "console"], "left").fillna({"matched": False})
-    return out.select(
-        "title", "console", "na_units", "jp_units", "pal_units", "other_units", "total_units", "last_week", "matched"
-    )
-
-
 def unmatched_report_titles(reports: DataFrame, releases: DataFrame) -> DataFrame:
     """Reported (title, console) pairs with no release row, compared exactly."""
     distinct_reports = reports.dropDuplicates(["report_id"])

@@ -10,6 +10,7 @@ a complete attempt is skipped, and an unfinished attempt is never read.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,18 +56,19 @@ class BatchLog:
                     out.append((int(name[len(prefix):]), attempt))
         return out
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType, first: int = 0, before: float = math.inf) -> DataFrame:
         """All committed rows in one scan, with a `_batch` column numbering them.
 
         After a compaction, the newest compacted snapshot stands for every
         batch up to its number, and only later batches are read beside it.
+        `first` and `before` narrow the rows to those of some batches.
         """
-        compacted = self._committed(spark, COMPACTED)
-        upto, paths = -1, []
+        compacted = [(b, p) for b, p in self._committed(spark, COMPACTED) if b < before and not first]
+        upto, paths = first - 1, []
         if compacted:
             upto, snapshot = max(compacted)
             paths.append(snapshot)
-        paths += [p for b, p in self._committed(spark, BATCH) if b > upto]
+        paths += [p for b, p in self._committed(spark, BATCH) if upto < b < before]
         if not paths:
             return spark.createDataFrame([], schema).withColumn("_batch", F.lit(0).cast("long"))
         number = F.regexp_extract(F.col("_metadata.file_path"), f"(?:{BATCH}|{COMPACTED})([0-9]+)", 1)

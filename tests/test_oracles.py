@@ -7,6 +7,7 @@ applied to the whole report table.
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from compare import compare, duck
@@ -15,7 +16,7 @@ from table_dirs import data_dir
 from releaselens.plans import jobs
 from releaselens.plans.sql import oracle_texts
 from releaselens.sources.tables import read_releases, read_reports
-from releaselens.streaming import reports
+from releaselens.streaming import merged, reports
 
 ORACLES = oracle_texts()
 
@@ -34,7 +35,15 @@ def _late(spark, tables_dir):
     return late.withColumn("lateness_days", F.datediff(reports.utc_day("reported_at"), "week_ending").cast("int"))
 
 
+def _totals(spark, tables_dir):
+    root = tempfile.mkdtemp(prefix="run-")
+    read_reports(spark, tables_dir).write.parquet(f"{root}/landing")
+    merged.upsert_report_totals(spark, f"{root}/landing", root, f"{root}/checkpoint")
+    return merged.with_release_match(merged.read_report_totals(spark, root), read_releases(spark, tables_dir))
+
+
 BATCH_FORMS = {
+    "report_totals_upsert": _totals,
     "dedup_sales_reports": lambda s, d: read_reports(s, d).dropDuplicates(["report_id"]),
     "latest_sales_reports": lambda s, d: _figures(s, d, False),
     "weekly_region_units_stream": lambda s, d: reports.weekly_region_units(_figures(s, d, True)),
@@ -42,7 +51,6 @@ BATCH_FORMS = {
     "weekly_top_titles_stream": lambda s, d: reports.weekly_top_titles(_figures(s, d, True)),
     "chart_runs": lambda s, d: reports.chart_runs(_figures(s, d, False)),
     "late_report_quarantine": _late,
-    "report_totals_upsert": lambda s, d: reports.report_totals(_figures(s, d, False), read_releases(s, d)),
 }
 
 
