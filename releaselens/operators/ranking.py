@@ -86,8 +86,3 @@ def leaderboards(df: DataFrame, boards: dict[str, Sequence[Column]], n: int,
         board = top_ranked(df, order, n).withColumn(tag_col, F.lit(tag))
         out = board if out is None else out.unionByName(board)
     return out
-
-
-def preview(df: DataFrame, order: Sequence[Column], n: int = 20) -> DataFrame:
-    """The first n rows under a total order, for display."""
-    return df.orderBy(*order).limit(n)

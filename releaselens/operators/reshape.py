@@ -8,12 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unpivot_columns(df: DataFrame, keep: Sequence[str], columns: Sequence[str],
-                    name_col: str, value_col: str) -> DataFrame:
-    """One row per kept key and named column: (keys..., column name, value)."""
-    return df.unpivot(list(keep), list(columns), name_col, value_col)
-
-
 def pivot_wide(long: DataFrame, row_key: str, column_key: str, value: str,
                column_values: Sequence[str], fill=0) -> DataFrame:
     """Wide form of a long table, one column per listed value, missing cells filled.

@@ -23,6 +23,7 @@ from releaselens.functions.columns import (
     like_whole,
     split_flag,
 )
+from releaselens.functions.titles import title_family, with_normal_form
 from releaselens.operators.models import (
     fill_unusable,
     forest_estimates,
@@ -107,6 +108,12 @@ def series_forecast_by_console(df: DataFrame, phrase: str) -> DataFrame:
     return ridge_forecast(series_rows(df, phrase), by=["console"])
 
 
+def series_forecast_by_title_family(df: DataFrame) -> DataFrame:
+    """The series forecast for every family of titles at once, whatever their spelling, number or subtitle."""
+    rows = with_normal_form(df.where(complete(FORECAST_COLUMNS, MEASURES)), {"family": "title"})
+    return ridge_forecast(rows.withColumn("family", title_family("family")), by=["family"])
+
+
 def ridge_trend_by_console(df: DataFrame, targets: Sequence[str] = MEASURES) -> DataFrame:
     """Ridge trend of every measure over release time per console, fitted on all rows."""
     rows = df.where(complete(FORECAST_COLUMNS, MEASURES)).withColumn("x", epoch_seconds("release_date"))

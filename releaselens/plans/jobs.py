@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releaselens.plans import catalog, forecasts, missing_sales, quality, rankings, statistics, weekly_forecast
-from releaselens.sources import store
+from releaselens.plans import catalog, factors, forecasts, launches, missing_sales, quality, rankings, statistics, weekly_forecast
+from releaselens.sources import feed, store
 from releaselens.sources.storage import read_snapshot, run_dir, table_dir, write_snapshot
 from releaselens.sources.tables import read_feed, read_releases, read_reports
 from releaselens.streaming import reports as report_jobs
@@ -241,6 +241,10 @@ def series_forecast_by_console(spark, tables_dir):
     return forecasts.series_forecast_by_console(_releases(spark, tables_dir), SERIES)
 
 
+def series_forecast_by_title_family(spark, tables_dir):
+    return forecasts.series_forecast_by_title_family(_releases(spark, tables_dir))
+
+
 def ridge_trend_by_console(spark, tables_dir):
     return forecasts.ridge_trend_by_console(_releases(spark, tables_dir))
 
@@ -269,6 +273,10 @@ def refresh_release_table(spark, tables_dir):
     return store.refresh_release_table(read_feed(spark, tables_dir), table)
 
 
+def preview_rows(spark, tables_dir):
+    return feed.preview_rows(read_feed(spark, tables_dir))
+
+
 def load_release_csv(spark, tables_dir):
     """Parse every stored export line into typed rows, store them and read them back."""
     return store.load_release_table(read_feed(spark, tables_dir), run_dir(spark, "loaded_releases"))
@@ -356,3 +364,11 @@ def estimate_missing_sales(spark, tables_dir):
     return _with_error_report(
         spark, "estimate_missing_sales", estimates, lambda stored: missing_sales.holdout_error(stored, releases)
     )
+
+
+def launch_performance(spark, tables_dir):
+    return launches.launch_performance(read_reports(spark, tables_dir), _releases(spark, tables_dir))
+
+
+def success_factors(spark, tables_dir):
+    return factors.success_factors(_releases(spark, tables_dir))

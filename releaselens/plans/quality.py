@@ -3,15 +3,11 @@ totals that disagree with their regions and titles spelled several ways."""
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from releaselens.functions.columns import complete, present, safe_pct, usable
+from releaselens.functions.titles import with_normal_form
 from releaselens.schema import (
     DOUBLE_COLUMNS,
     EXPORT_COLUMNS,
@@ -70,25 +66,6 @@ def region_total_mismatch(df: DataFrame, tolerance: float = 0.02) -> DataFrame:
     return out.where(F.abs("difference") > tolerance)
 
 
-@pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (NULL stays NULL)."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
-NON_ASCII = r"[^\x00-\x7F]"
-
-
-def _spaced_lower(c) -> F.Column:
-    collapsed = F.regexp_replace(F.lower(c), r"(?U)\s+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
-
-
-def normal_title(c) -> F.Column:
-    """NFC form, lower case, white space (no-break spaces too) trimmed and collapsed."""
-    return _spaced_lower(nfc(c))
-
-
 def title_case_variants(df: DataFrame) -> DataFrame:
     """Normal forms of titles that are spelled in at least two exact ways.
 
@@ -97,11 +74,7 @@ def title_case_variants(df: DataFrame) -> DataFrame:
     and only for titles with characters outside ASCII.
     """
     raw = df.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("rows"))
-    # Plain ASCII is already in NFC, so only the other titles take the Python step.
-    wide = F.col("title").rlike(NON_ASCII)
-    ascii_titles = raw.where(~wide).withColumn("norm_title", _spaced_lower(F.col("title")))
-    other_titles = raw.where(wide).withColumn("norm_title", normal_title(F.col("title")))
-    normed = ascii_titles.unionByName(other_titles)
+    normed = with_normal_form(raw, {"norm_title": "title"})
     out = normed.groupBy("norm_title").agg(
         F.count(F.lit(1)).alias("variant_count"),
         F.sum("rows").alias("row_count"),

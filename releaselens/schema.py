@@ -36,7 +36,6 @@ EXPORT_COLUMNS = [
     "last_update",
 ]
 
-TEXT_COLUMNS = ["img", "title", "console", "genre", "publisher", "developer"]
 DATE_COLUMNS = ["release_date", "last_update"]
 
 # The four regional sales columns.
@@ -63,7 +62,6 @@ def _field(name: str) -> StructField:
 
 
 RELEASE_SCHEMA = StructType([_field(c) for c in EXPORT_COLUMNS])
-LOADED_SCHEMA = StructType([_field(c) for c in LOADED_COLUMNS])
 
 # Typed rows loaded from export files, keyed by file and line.
 LOADED_FEED_SCHEMA = StructType(
@@ -90,5 +88,3 @@ REPORT_SCHEMA = StructType(
         StructField("reported_at", TimestampType(), True),
     ]
 )
-
-REPORT_REGIONS = ["na", "jp", "pal", "other"]

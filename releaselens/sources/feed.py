@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releaselens.functions.columns import trim_space
-from releaselens.schema import DATE_COLUMNS, EXPORT_COLUMNS, LOADED_COLUMNS, MEASURES
+from releaselens.operators.ranking import top_ranked
+from releaselens.schema import DATE_COLUMNS, EXPORT_COLUMNS, MEASURES
 
 # A field: runs of plain characters or quoted segments; an unterminated quote
 # runs to the end of the line.  Each match starts at the comma before a field.
@@ -82,11 +83,15 @@ def to_day(value: Column) -> Column:
     )
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that give rows: header and empty lines removed."""
+    return lines.where((F.col("line_no") != 1) & (line_text(F.col("line")) != ""))
+
+
 def fields_of(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Data lines with their cleaned fields: header and empty lines removed."""
-    text = line_text(F.col("line"))
-    data = lines.where((F.col("line_no") != 1) & (text != ""))
-    raw = data.select(file_col, "line_no", "line", split_fields(text).alias("_raw"))
+    """Data lines with their cleaned fields."""
+    fields = split_fields(line_text(F.col("line")))
+    raw = data_lines(lines).select(file_col, "line_no", "line", fields.alias("_raw"))
     cleaned = F.transform("_raw", clean_field)
     return raw.select(file_col, "line_no", "line", F.size("_raw").alias("n_fields"), cleaned.alias("_f"))
 
@@ -155,4 +160,12 @@ def bad_lines(classified: DataFrame, file_col: str = "file_name") -> DataFrame:
     )
 
 
-LOADED_FEED_COLUMNS = ["source_file", "line_no", *LOADED_COLUMNS]
+def preview_rows(lines: DataFrame, n: int = 50) -> DataFrame:
+    """The first n rows of the exports in file order, numbered from 1.
+
+    The first lines are chosen before any is parsed.
+    """
+    first = data_lines(lines).orderBy("file_name", "line_no").limit(n)
+    order = [F.col("source_file"), F.col("line_no")]
+    rows = top_ranked(parse_release_lines(first), order, n, "position")
+    return rows.select("position", *rows.drop("position").columns)

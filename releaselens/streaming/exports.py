@@ -65,11 +65,6 @@ def read_export_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return number_lines(_with_split_info(raw), qualified(spark, landing_dir))
 
 
-def load_export_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Typed release rows of every export file under a folder (batch)."""
-    return parse_release_lines(read_export_lines(spark, landing_dir))
-
-
 def ingest_export_files(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Load new export files as they arrive and append their rows to a table.
