@@ -12,8 +12,9 @@ Equal sets are one node from the start, so that copies cost nothing.  The others
 
 A set is light as long as its subsets number no more than its blocks would.
 
-Within a list sets are first compared with its smallest member only.  Most lists are one component after
-that, and are done.  In the others, sets of different components are compared too, so that no link is lost.
+Within a list sets are first compared with its centre only, the member that meets most others in all its lists.
+In a group of near copies that is the text they were made from.  Most lists are one component after that, and
+are done.  In the others, sets of different components are compared too, so that no link is lost.
 
 Before texts are fetched, pairs are compared by marks: bit i of a set tells whether the number of its
 shingles with hash i is odd.  Two sets' marks differ in no more bits than the sets do in shingles, so a
@@ -40,7 +41,7 @@ from releaselens.llm.stored import stored
 from releaselens.llm.words import blank_separated, text_blocks
 
 SHINGLE = 3
-MARKS = 8  # 64-bit words of marks of each set
+MARKS = 16  # 64-bit words of marks of each set
 SPARE = 3  # blocks more than there must be for one to agree; a set with no more empty blocks leaves them out
 WIDTH = 1.5  # largest size in a class of heavy sets, by the smallest
 
@@ -178,7 +179,11 @@ def similar_documents(
 
     entries = sets.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    lists = stored(entries.join(shared.select("key", "least"), "key").distinct(), "shingle_lists")
+    members = stored(entries.join(shared.select("key"), "key").distinct(), "shingle_members")
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    met = members.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("met"))
+    centres = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
+    lists = stored(members.join(centres, "key"), "shingle_lists")
 
     same = F.arrow_udf(lambda a, b: pa.array(_linked(a, b, size, percent)), "boolean")
     differing = F.arrow_udf(lambda a, b: pa.array(_differing(a, b)), "long")
@@ -200,19 +205,20 @@ def similar_documents(
         with_texts = near.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
         return stored(with_texts.where(same("text_a", "text_b")).select("a", "b"), "shingle_links")
 
-    stars = lists.where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
+    apart = lists.where("node != centre")
+    stars = apart.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
     linked = links(described(stars, "short").where(_may_link(short_differing, percent)).select("a", "b"))
     roots = connected_components(linked)
 
-    placed = lists.join(roots, "node", "left").select("key", "node", "least", F.coalesce("root", "node").alias("root"))
+    placed = lists.join(roots, "node", "left").select("key", "node", "centre", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("key")
     open_lists = placed.join(mixed, "key").join(nodes.select("node", "n", "short"), "node")
     open_lists = stored(open_lists, "open_lists")
-    one = open_lists.toDF("a", "key", "least", "root_a", "n_a", "short_a")
-    other = open_lists.drop("least").toDF("b", "key", "root_b", "n_b", "short_b")
+    one = open_lists.toDF("a", "key", "centre", "root_a", "n_a", "short_a")
+    other = open_lists.drop("centre").toDF("b", "key", "root_b", "n_b", "short_b")
     apart = F.expr("a > b AND root_a != root_b")
     meeting = one.join(other, "key").where(apart & _may_link(short_differing, percent))
-    rest = meeting.groupBy("a", "b").agg(F.bool_or(F.col("b") == F.col("least")).alias("compared"))
+    rest = meeting.groupBy("a", "b").agg(F.bool_or(F.col("centre").isin(F.col("a"), F.col("b"))).alias("compared"))
     rest = stored(rest.where("NOT compared").select("a", "b"), "open_pairs")
     if not rest.isEmpty():
         roots = connected_components(linked.union(links(rest)))
