@@ -18,9 +18,11 @@ Decoding gives back the text exactly.  A null or empty text has no pieces and is
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ from releaselens.llm.words import ragged_take, text_blocks
 BLANK = "▁"
 BYTES = [chr(0xF0000 + b) for b in range(256)]  # stand for bytes inside a word while it is cut
 FACTOR = np.uint64(0x100000001B3)
+LONG_WORD = 64  # characters from which words are summed one by one if there are fewer than FEW_WORDS; no piece is as long
+FEW_WORDS = 32
+BLOCK_BYTES = 1 << 20  # texts that are cut together
 
 
 @dataclass
@@ -126,7 +131,8 @@ class PieceSampler:
         order = np.argsort(level_of, kind="stable")
         levels = np.concatenate([[0], np.cumsum(np.bincount(level_of, minlength=deepest))])
         sums, share = np.zeros(len(symbols) + 1), np.empty(len(state))  # the last sum is for a word's start, -1
-        for level, (a, b) in enumerate(zip(levels[:-1], levels[1:])):
+        together = max(LONG_WORD, int(np.sort(sizes)[-FEW_WORDS]) if len(sizes) >= FEW_WORDS else 0)
+        for level, (a, b) in enumerate(zip(levels[:together], levels[1:])):
             edge = order[a:b]
             here = state[edge]
             last = sums[here - 1] if level else np.zeros(b - a)
@@ -136,6 +142,10 @@ class PieceSampler:
             share[edge] = ways / np.repeat(totals, np.diff(firsts, append=b - a))
             sums[here[firsts]] = last[firsts] + np.log(totals)
 
+        for word in np.flatnonzero(sizes > together):
+            a, b = np.searchsorted(state, [stops[word] - sizes[word] + together, stops[word]])
+            _sum_one_by_one(state[a:b], before[a:b], weights[a:b], sums, share[a:b])
+
         firsts = np.flatnonzero(np.diff(state, prepend=-1))
         running = np.cumsum(share)
         part = running - np.repeat(running[firsts] - share[firsts], np.diff(firsts, append=len(state)))
@@ -159,7 +169,7 @@ class PieceSampler:
         active = np.arange(len(state))
         drawn: list[tuple[np.ndarray, np.ndarray]] = []
         sizes = np.zeros(len(state), np.int64)
-        while len(active):
+        while len(active) >= FEW_WORDS:
             noise = _mixed(noise)
             edge = np.searchsorted(lattice.until, state + (noise >> np.uint64(40)) * 2.0**-24, side="right")
             drawn.append((active, lattice.ids[edge]))
@@ -167,10 +177,14 @@ class PieceSampler:
             state = lattice.before[edge]
             going = state >= 0
             active, state, noise = active[going], state[going], noise[going]
+        rest = [_draw_one_by_one(lattice, int(place), int(seed)) for place, seed in zip(state, noise)]
+        sizes[active] += np.fromiter(map(len, rest), np.int64, len(rest))
         ends = np.cumsum(sizes)
         ids = np.empty(int(ends[-1]) if len(ends) else 0, np.int32)
         for step, (words, pieces) in enumerate(drawn, 1):
             ids[ends[words] - step] = pieces
+        for last, pieces in zip(ends[active] - len(drawn), rest):
+            ids[last - len(pieces) : last] = pieces[::-1]
         return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -185,6 +199,35 @@ class PieceSampler:
         return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
 
 
+def _sum_one_by_one(state: np.ndarray, before: np.ndarray, weights: np.ndarray, sums: np.ndarray, share: np.ndarray) -> None:
+    """Sum the rest of a word place by place.  For few words this is faster than a step for all words at once."""
+    first = int(before.min(initial=state[0] - 1))
+    known = sums[first : state[0]].tolist()
+    shares, ways, here = [], [], int(state[0])
+    for at, origin, weight in zip([*state.tolist(), -1], [*before.tolist(), int(state[-1])], [*weights.tolist(), 0.0]):
+        if at != here:
+            total = sum(ways)
+            shares += [way / total for way in ways]
+            known.append(known[-1] + log(total))
+            ways, here = [], at
+        ways.append(exp(known[origin - first] - known[-1] + weight))
+    share[:] = shares
+    sums[state[0] : state[-1] + 1] = known[state[0] - first :]
+
+
+def _draw_one_by_one(lattice: Lattice, state: int, noise: int) -> list[int]:
+    """The pieces of the rest of one word, last first."""
+    pieces = []
+    while state >= 0:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # as _mixed does
+            noise = (noise ^ noise >> shift) * factor & 0xFFFFFFFFFFFFFFFF
+        noise ^= noise >> 31
+        edge = bisect_right(lattice.until, state + (noise >> 40) * 2.0**-24)
+        pieces.append(int(lattice.ids[edge]))
+        state = int(lattice.before[edge])
+    return pieces
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: every bit of the result depends on all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -206,7 +249,7 @@ def with_sampled_pieces(
         sampler = piece_sampler(model_path)
         for keys, texts in batches:
             found = []
-            for block in text_blocks(pa.RecordBatch.from_arrays([keys, texts], ["key", "text"]), "text"):
+            for block in text_blocks(pa.RecordBatch.from_arrays([keys, texts], ["key", "text"]), "text", BLOCK_BYTES):
                 ids, bounds = sampler.encode(block.column("text"), block.column("key").to_numpy())
                 found.append(pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
             yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -68,3 +69,18 @@ def test_draws_follow_the_probabilities_of_all_ways_to_cut(path):
     for way, chance in expected.items():
         share = chance / sum(expected.values())
         assert abs(drawn[way] / draws - share) < 5 * (share / draws) ** 0.5 + 1e-4
+
+
+def test_long_words_are_cut_fast_and_as_among_many(path):
+    rnd = np.random.default_rng(3)
+    words = ["".join(rnd.choice(list("aeinorst"), 300)) for _ in range(60)]
+    sampler, keys = PieceSampler(path), np.arange(60)
+    together = sampler.encode(pa.array(words), keys)
+    for i in (0, 59):
+        ids, _ = sampler.encode(pa.array(words[i : i + 1]), keys[i : i + 1])
+        assert ids.tolist() == together[0][together[1][i] : together[1][i + 1]].tolist()
+    long = "".join(rnd.choice(list("aeinorst"), 200_000))
+    start = time.process_time()
+    ids, bounds = sampler.encode(pa.array([long, "x"]), keys[:2])
+    assert time.process_time() - start < 4
+    assert sampler.decode(ids, bounds).to_pylist() == [long, "x"]
