@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, tables_dir), docs being what the stage before it kept, and returns documents
 with the same columns; the last returns their encoded form.
+
+Extra columns of any name are kept up to the last stage.  A document whose text is null or empty is rejected by
+the first stage, as are all if there is nothing good about them.  Of rows equal in id and text one stays.
+Without labels or benchmark items the stages that use them keep every document with a word, and no documents
+give no rows.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from releaselens.llm.line_templates import drop_recurring_lines
 from releaselens.llm.neighbour_vote import good_documents
 from releaselens.llm.piece_sampling import with_decoded_text, with_sampled_pieces
 from releaselens.llm.shingle_join import one_of_each
+from releaselens.llm.stored import unused
 from releaselens.sources.storage import run_dir
 
 
@@ -26,9 +32,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that another document has too, and documents of which nothing is left."""
-    cleaned = drop_recurring_lines(docs, dropped_col="_dropped")
-    left = (F.col("_dropped") == 0) | (F.trim(F.translate("text", "\n", " ")) != "")
-    return cleaned.where(left).withColumn("n_chars", F.length("text").cast("long")).drop("_dropped")
+    dropped = unused(docs, "dropped")
+    cleaned = drop_recurring_lines(docs, dropped_col=dropped)
+    left = (F.col(dropped) == 0) | (F.trim(F.translate("text", "\n", " ")) != "")
+    return cleaned.where(left).withColumn("n_chars", F.length("text").cast("long")).drop(dropped)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,18 +12,19 @@ pattern.  Items that share an id count once, and an item without an id marks wor
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releaselens.llm.stored import unused
 from releaselens.llm.words import plain_words, text_blocks
 from releaselens.sources.storage import shared_dir
 
 WINDOW = 10
-PROOF_BITS = 30  # a shorter item proves a leak if chance has it less than once in 2 ** PROOF_BITS words
+PROOF_LETTERS = 24
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 ITEM_BYTES = 16 << 20  # item text searched for in one pass over the documents
 PLACES = "array<struct<first:int,last:int,items:array<string>>>"
@@ -74,7 +75,7 @@ def matchers(items: list[tuple[object, str | None]], window: int) -> list[WuManb
 
 def _item_blocks(items: DataFrame, id_col: str, text_col: str, item_bytes: int) -> Iterator[list[tuple]]:
     """The items, in blocks of about `item_bytes`, so that what is broadcast stays bounded."""
-    items = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    items = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = int(size // item_bytes) + 1
     for block in range(count):
@@ -92,7 +93,7 @@ def with_benchmark_places(
     into: str = "benchmark",
     item_bytes: int = ITEM_BYTES,
 ) -> DataFrame:
-    """The documents with a column of their number of words and the places of benchmark windows.
+    """The documents with their number of words and the places of benchmark windows, instead of any column `into`.
 
     A place has its first word, the word after its last (from 0) and the ids of its items.  A benchmark
     larger than `item_bytes` is searched for block by block; what is found so far is kept with the
@@ -104,9 +105,10 @@ def with_benchmark_places(
         shared = docs.sparkSession.sparkContext.broadcast(block)
         here = _search(shared, window)(F.col(text_col))
         if number:
-            found = found.checkpoint().withColumn("_here", here)
-            places = F.concat(F.col(into)["places"], F.col("_here.places"))
-            found = found.withColumn(into, F.struct(F.col("_here.n_words"), places.alias("places"))).drop("_here")
+            now = unused(found, "here")
+            found = found.checkpoint().withColumn(now, here)
+            places = F.concat(F.col(into)["places"], F.col(now)["places"])
+            found = found.withColumn(into, F.struct(F.col(now)["n_words"], places.alias("places"))).drop(now)
         else:
             found = found.withColumn(into, here)
     return found
@@ -145,39 +147,14 @@ def items_found(places) -> F.Column:
     return F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda p: p["items"]))))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (b for batch in batches for b in text_blocks(batch, "text")):
-        counts = Counter(word for text in block.column("text").to_pylist() for word in plain_words(text))
-        columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["word", "count"])
-
-
-def _words(texts: pa.Array) -> pa.Array:
-    return pa.array([plain_words(text) for text in texts.to_pylist()], pa.list_(pa.binary()))
-
-
-def _distinctive(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the texts whose words are too rare in the documents to follow each other by chance."""
-    counts = docs.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    total = counts.agg(F.sum("count").alias("total"))
-    words = texts.distinct().select("text", F.explode(F.arrow_udf(_words, "array<binary>")("text")).alias("word"))
-    bits = F.sum(F.log2(F.col("total") / F.coalesce("count", F.lit(1))))
-    rated = words.join(counts, "word", "left").crossJoin(F.broadcast(total)).groupBy("text").agg(bits.alias("bits"))
-    return rated.where(F.col("bits") >= PROOF_BITS).select("text")
-
-
 def without_benchmark_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW, **columns: str) -> DataFrame:
     """The documents, with all their columns, that hold no window of a benchmark item.
 
-    An item shorter than a window counts as a whole, if its words are distinctive: a few common words prove
-    no leak.  How common words are is taken from the documents.
+    An item shorter than a window counts as a whole if its words have PROOF_LETTERS letters or digits together: a
+    few short words prove no leak.
     """
-    item_text = columns.get("item_text_col", "text")
-    size = F.size(F.regexp_extract_all(F.col(item_text), F.lit(f"({WORD})"), 1))
-    sought, short = items.where(size >= window), items.where((size > 0) & (size < window))
-    if not short.isEmpty():
-        texts = docs.select(F.col(columns.get("text_col", "text")).alias("text"))
-        proof = _distinctive(short.select(F.col(item_text).alias("text")), texts).toDF("_proof")
-        sought = sought.unionByName(short.join(proof, F.col(item_text) == F.col("_proof"), "left_semi"))
-    found = with_benchmark_places(docs, sought, window, into="_benchmark", **columns)
-    return found.where(F.size("_benchmark.places") == 0).drop("_benchmark")
+    words = F.regexp_extract_all(F.col(columns.get("item_text_col", "text")), F.lit(f"({WORD})"), 1)
+    sought = items.where((F.size(words) >= window) | (F.length(F.array_join(words, "")) >= PROOF_LETTERS))
+    places = unused(docs, "benchmark")
+    found = with_benchmark_places(docs, sought, window, into=places, **columns)
+    return found.where(F.size(F.col(places)["places"]) == 0).drop(places)

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releaselens.llm.stored import stored, unused
+
 MIN_TOKENS = 3
 LEADING = 3
 PARTS = 4
@@ -61,7 +63,10 @@ def _without(text: str, dropped: str) -> Column:
 def drop_recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", dropped_col: str = "n_dropped_lines"
 ) -> DataFrame:
-    """The documents, with all their columns, their text without recurring lines, and how many lines went."""
+    """The documents, with all their columns, their text without recurring lines, and how many lines went.
+
+    The number takes the place of any column `dropped_col`.
+    """
     document = F.xxhash64(id_col, text_col)
     lines = docs.select(document.alias("document"), F.posexplode(F.split(text_col, "\n")).alias("line", "words"))
     keyed = _templates(lines)
@@ -71,15 +76,16 @@ def drop_recurring_lines(
         .where("first < last")
         .select("template", "first")
     )
+    # From a stored table, Spark can split the lines of a template that a large part of all documents share.
+    recurring = stored(recurring, "recurring_templates")
+    gone, own, of = unused(docs, "gone"), unused(docs, "document"), unused(docs, "of_document")
     dropped = (
         keyed.join(recurring, "template")
         .where("document > first")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set("line")).alias("_dropped"))
-        .withColumnRenamed("document", "_document")
+        .groupBy(F.col("document").alias(of))
+        .agg(F.sort_array(F.collect_set("line")).alias(gone))
     )
-    marked = docs.withColumn("_hash", document).join(dropped, F.col("_hash") == F.col("_document"), "left")
-    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(_without(text_col, "_dropped"))
-    count = F.coalesce(F.size("_dropped"), F.lit(0))
-    columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return marked.select(*columns, count.alias(dropped_col))
+    marked = docs.withColumn(own, document).join(dropped, F.col(own) == F.col(of), "left")
+    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(_without(text_col, gone))
+    columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != dropped_col]
+    return marked.select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias(dropped_col))

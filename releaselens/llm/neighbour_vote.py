@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releaselens.llm.stored import unused
 from releaselens.llm.words import blank_separated, text_blocks
 
 LABELLED = 4000  # labelled texts that the model is fitted on and votes with, chosen by a hash of their ids
@@ -124,7 +125,7 @@ def fit_quality_model(
 def with_quality_score(
     docs: DataFrame, model: NeighbourModel, text_col: str = "text", into: str = "quality_score"
 ) -> DataFrame:
-    """The documents with their score: 0 to 1, higher if label 1 is likelier."""
+    """The documents with their score, 0 to 1 and higher if label 1 is likelier, instead of any column `into`."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -140,5 +141,6 @@ def with_quality_score(
 
 def good_documents(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, whose score is at least GOOD."""
-    scored = with_quality_score(docs, fit_quality_model(docs, labels, text_col=text_col), text_col, "_quality")
-    return scored.where(F.col("_quality") >= GOOD).drop("_quality")
+    score = unused(docs, "quality")
+    scored = with_quality_score(docs, fit_quality_model(docs, labels, text_col=text_col), text_col, score)
+    return scored.where(F.col(score) >= GOOD).drop(score)

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releaselens.llm.components import connected_components
-from releaselens.llm.stored import stored
+from releaselens.llm.stored import stored, unused
 from releaselens.llm.words import blank_separated, text_blocks
 
 SHINGLE = 3
@@ -246,7 +246,9 @@ def one_of_each(
     kept = found.groupBy("root").agg(F.min(order).alias("kept")).select("kept.row")
     gone = found.select("row").join(kept, "row", "left_anti").distinct()
     repeated = found.groupBy("row").count().where("count > 1").join(kept, "row").select("row")
-    rows = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    single = rows.join(gone.union(repeated).toDF("_other"), F.col("_row") == F.col("_other"), "left_anti")
-    copies = rows.join(repeated.toDF("_other"), F.col("_row") == F.col("_other"), "left_semi")
-    return single.unionByName(copies.dropDuplicates(["_row"])).drop("_row")
+    row, other = unused(docs, "row"), unused(docs, "other_row")
+    rows = docs.withColumn(row, F.xxhash64(id_col, text_col))
+    same = F.col(row) == F.col(other)
+    single = rows.join(gone.union(repeated).toDF(other), same, "left_anti")
+    copies = rows.join(repeated.toDF(other), same, "left_semi")
+    return single.unionByName(copies.dropDuplicates([row])).drop(row)

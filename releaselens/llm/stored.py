@@ -23,3 +23,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.parquet(folder)
+
+
+def unused(rows: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as it takes to be no column of the rows."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -107,7 +107,7 @@ def test_benchmark_places_match_a_plain_search(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {len(ODD), len(ODD) + 2}
 
 
-def test_whole_short_items_are_leaks_unless_their_words_are_common(spark):
+def test_whole_short_items_are_leaks_unless_they_have_few_letters(spark):
     question = "Which river runs through the old town of Bern"
     texts = [prose(50, 1), f"{prose(50, 2)} {question.upper()}? {prose(50, 3)}", "which river runs through the old town", "of the town"]
     items = spark.createDataFrame([(1, question), (2, "of the")], "item_id long, text string")
