@@ -12,6 +12,10 @@ Equal sets are one node from the start, so that copies cost nothing.  The others
 
 A set is light as long as its subsets number no more than its blocks would.
 
+There are more blocks than needed, so that linked sets agree in several.  Each set therefore leaves out as many
+of its commonest ones as linked sets agree in beyond the first; they always meet in a rarer one.  Sets that
+share no more than common phrases don't meet at all.
+
 Within a list sets are first compared with its centre only, the member that meets most others in all its lists.
 In a group of near copies that is the text they were made from.  Most lists are one component after that, and
 are done.  In the others, sets of different components are compared too, so that no link is lost.
@@ -33,7 +37,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from releaselens.llm.components import connected_components
@@ -42,7 +46,8 @@ from releaselens.llm.words import blank_separated, text_blocks
 
 SHINGLE = 3
 MARKS = 16  # 64-bit words of marks of each set
-SPARE = 3  # blocks more than there must be for one to agree; a set with no more empty blocks leaves them out
+SPARE = 3  # least number of blocks more than there must be for one to agree
+TAGS = 8  # keys say in their last bits whether they are subsets, or which class their blocks are of
 WIDTH = 1.5  # largest size in a class of heavy sets, by the smallest
 
 
@@ -84,32 +89,42 @@ class Keys:
         """Shingles in just one of two linked sets of at most this size."""
         return 2 * size * (100 - self.percent) // (100 + self.percent)
 
-    def classes(self, size: int) -> list[int]:
-        """The classes of heavy sets in which a set may meet others, as their largest sizes."""
-        found, largest = [], self.light
+    def spare(self, differences: int) -> int:
+        """Blocks beyond those that differences can touch and one more."""
+        return SPARE + differences // 16
+
+    def classes(self, size: int) -> list[tuple[int, int]]:
+        """The classes of heavy sets in which a set may meet others: their tags and largest sizes."""
+        found, largest, tag = [], self.light, 0
         while largest < size * 100 / self.percent:
-            smallest, largest = largest + 1, int((largest + 1) * WIDTH)
+            smallest, largest, tag = largest + 1, int((largest + 1) * WIDTH), tag % (TAGS - 1) + 1
             if size * 100 >= smallest * self.percent and size <= largest:
-                found.append(largest)
+                found.append((tag, largest))
         return found
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        size, found = len(shingles), []
+    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The set's keys, and for each tag how many of them, from the commonest on, it may leave out."""
+        size, found, left_out = len(shingles), [np.zeros(0, np.uint64)], np.zeros(TAGS, np.int32)
         if size <= self.light:
             whole = shingles.sum(dtype=np.uint64)
             if 100 * size >= self.percent * (size + 1):  # a set with one more may be linked
                 found.append(_mix(whole[None]))
             if 100 * (size - 1) >= self.percent * size:  # and so may one with one less
                 found.append(_mix(whole - shingles))
+        found = [keys & ~np.uint64(TAGS - 1) for keys in found]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(shingles), dtype=np.uint64)])
-        for largest in self.classes(size):
-            count = self.differences(largest) + 1 + SPARE
+        for tag, largest in self.classes(size):
+            spare = self.spare(self.differences(largest))
+            count = self.differences(largest) + 1 + spare
             edges = self.edges.setdefault(count, np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count))
             ends = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
             keys = _mix(np.diff(sums[ends]) + np.arange(count, dtype=np.uint64) + np.uint64(largest << 20))
+            keys = keys & ~np.uint64(TAGS - 1) | np.uint64(tag)
             filled = ends[1:] > ends[:-1]
-            found.append(keys if filled.sum() < count - SPARE else keys[filled])
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            if filled.sum() >= count - spare:  # linked sets also agree in blocks that aren't empty
+                keys, left_out[tag] = keys[filled], filled.sum() - (count - spare)
+            found.append(keys)
+        return np.concatenate(found), left_out
 
 
 def _linked(texts: pa.Array, others: pa.Array, size: int, percent: int) -> np.ndarray:
@@ -160,9 +175,11 @@ def similar_documents(
             shingles, ends = shingle_sets(block.column("text"), size)
             sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:])]
             nodes = _mix(np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)).view(np.int64)
-            found = []
+            found, left_out = [], []
             for node, shingle_set in zip(nodes.tolist(), sets):
-                found.append(keys.of(shingle_set[:0] if node in seen else shingle_set).view(np.int64))
+                own, few = keys.of(shingle_set)
+                found.append(own[:0].view(np.int64) if node in seen else own.view(np.int64))
+                left_out.append(few)
                 seen.add(node)
             bounds = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(bounds, np.concatenate(found))
@@ -170,18 +187,24 @@ def similar_documents(
             folded = [np.bitwise_xor.reduce(m.reshape(-1, MARKS)).view(np.int64) for m in marks]
             short = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * MARKS, np.concatenate(folded))
             columns = [block.column("doc_id"), block.column("row"), pa.array(np.diff(ends)), pa.array(nodes)]
-            columns += [short, pa.array([m.tobytes() for m in marks], pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n", "node", "short", "marks", "keys"])
+            few = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * TAGS, np.concatenate(left_out))
+            columns += [short, pa.array([m.tobytes() for m in marks], pa.binary()), lists, few]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n", "node", "short", "marks", "keys", "left_out"])
 
-    kinds = "doc_id long, row long, n long, node long, short array<long>, marks binary, keys array<long>"
+    kinds = "doc_id long, row long, n long, node long, short array<long>, marks binary, keys array<long>, left_out array<int>"
     sets = stored(texts.mapInArrow(describe, kinds), "shingle_sets")
-    nodes = stored(sets.select("node", "row", "n", "short", "marks").dropDuplicates(["node"]), "shingle_nodes")
+    nodes = stored(sets.select("node", "row", "n", "short", "marks", "left_out").dropDuplicates(["node"]), "shingle_nodes")
 
     entries = sets.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     members = stored(entries.join(shared.select("key"), "key").distinct(), "shingle_members")
     sizes = members.groupBy("key").agg(F.count("*").alias("size"))
-    met = members.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("met"))
+    sized = members.join(sizes, "key").join(nodes.select("node", "left_out"), "node")
+    tag = F.col("key").bitwiseAND(TAGS - 1).cast("int")
+    commonest = Window.partitionBy("node", tag).orderBy(F.desc("size"), "key")  # the keys of one text
+    rarer = sized.withColumn("place", F.row_number().over(commonest)).where(F.col("place") > F.get("left_out", tag))
+    members = stored(rarer.select("node", "key", "size"), "shingle_rarer_members")
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
     centres = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
     lists = stored(members.join(centres, "key"), "shingle_lists")
 
