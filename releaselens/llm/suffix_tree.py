@@ -12,8 +12,9 @@ before them in the word.
 
 Texts are coded against the distinct words of their block, and the counts of equal words meet in one shuffle.
 A word's count and probability then go back to each block that has it, once.  Sequences of tokens do the same,
-one length after the other: a block gives each of its sequences once, and gets back those that count.  So the
-tree over words is a table that grows with the corpus.  Of the tree over characters, what is broadcast holds at
+one length after the other: a block gives each of its sequences once, as a hash and a count, and gets back those
+that count.  What a context adds is summed in the blocks, each sequence in one of them.  So the tree over words
+is a table that grows with the corpus.  Of the tree over characters, what is broadcast holds at
 most (DEPTH + 1) / LEAST_SHARE symbols in context.
 
 A null or empty text has only its end.  Rows with the same id are scored one by one.  Without training texts
@@ -23,6 +24,7 @@ every symbol is equally likely.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ from releaselens.llm.words import blank_separated, text_blocks
 from releaselens.sources.storage import run_dir
 
 CONTEXT_WORDS = 2  # tokens in the longest context
+PARTS = 3  # in which sequences are counted and blocks worked off, one after the other, to take less disk
 LEAST_COUNT = 4  # occurrences of a sequence of tokens in training texts
 DEPTH = 4  # symbols in the longest context within a word
 LEAST_SHARE = 1e-6  # of all symbols, for a symbol in a context
@@ -155,6 +158,16 @@ def grow_tree(counts: DataFrame) -> SuffixTree:
     return SuffixTree(columns, total)
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """The codes of a block, compressed, as they are shuffled for each length of context."""
+    return pa.compress(codes.astype("<i4").tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(block: pa.Table, size: int) -> np.ndarray:
+    packed = block.column("codes")[0].as_py()
+    return np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), "<i4")
+
+
 def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block of texts: its distinct words with their training counts, and its texts as codes."""
     number = TaskContext.get().partitionId() << 32
@@ -169,7 +182,7 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         yield pa.RecordBatch.from_arrays(
             [pa.array([number]), one(block.column("id"), pa.int64()), one(block.column("held_out"), pa.bool_())]
-            + [one(words.bounds, pa.int32()), one(words.codes, pa.int32())]
+            + [one(words.bounds, pa.int32()), pa.array([_packed(words.codes)], pa.binary())]
             + [one(words.distinct, pa.string()), one(counts, pa.int64())],
             ["block", "ids", "held_out", "bounds", "codes", "words", "counts"],
         )
@@ -177,7 +190,7 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 BLOCKS = (
-    "block long, ids array<long>, held_out array<boolean>, bounds array<int>, codes array<int>,"
+    "block long, ids array<long>, held_out array<boolean>, bounds array<int>, codes binary,"
     " words array<string>, counts array<long>"
 )
 
@@ -189,8 +202,8 @@ class Tokens:
     """The tokens of a block's texts in a row, with their log10 probabilities by the contexts seen so far.
 
     Answers of length 0 are the block's words, with their places.  Those of length n are sequences of n
-    context tokens and one more that count, and those of length -n are contexts in the tree, with how often
-    they occur and the weight that they leave to their shorter form.
+    context tokens and one more that count, with place 0 in one of the blocks that have them.  Those of length
+    -n are contexts in the tree, with how often they occur and the weight that they leave to their shorter form.
     """
 
     def __init__(self, bounds: np.ndarray, codes: np.ndarray, answers: dict[str, np.ndarray], chances: np.ndarray, end: float):
@@ -199,13 +212,15 @@ class Tokens:
         self.owner = np.repeat(texts, np.diff(bounds) + 1)
         inner = np.ones(len(self.owner), bool)
         inner[bounds[1:] + texts] = False
-        ids = np.full(len(chances), -1, np.int64)
+        ids, seen = np.full(len(chances), -1, np.int64), np.zeros(len(chances), np.int64)
         counted = (answers["length"] == 0) & (answers["count"] >= LEAST_COUNT)
-        ids[answers["place"][counted]] = answers["id"][counted]
+        places = answers["place"][counted]
+        ids[places], seen[places] = answers["id"][counted], answers["count"][counted]
         self.token, self.chance = np.full(len(inner), LAST_TOKEN, np.int64), np.full(len(inner), end)
         self.token[inner], self.chance[inner] = ids[codes], chances[codes]
-        self.counted = self.known = self.token >= 0  # whether the token counts, and the sequence that ends with it
-        self.sequence = self.token.view(np.uint64)
+        self.sequence = self.token.view(np.uint64)  # that ends with the token
+        self.known, self.total = self.token >= 0, np.zeros(len(inner), np.int64)  # whether it counts, and its count
+        self.total[inner] = seen[codes]
 
     def extend(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sequences one token longer, their contexts, and whether the contexts count."""
@@ -224,22 +239,45 @@ class Tokens:
         """Take contexts of this length into account."""
         whole, context, counts = self.extend()
         seen, rest = self._answered(-length, context, count=0, chance=1.0)
-        total = np.where(counts & self.counted, *self._answered(length, whole, count=0), 0)
+        total = np.where(counts & self.known, *self._answered(length, whole, count=0), 0)
         in_tree = counts & (seen > 0)
         self.chance = self.chance + np.where(in_tree, np.log10(rest), 0.0)
         follows = in_tree & (total > 0)
         share = np.log2(total[follows] / (seen[follows] + SMOOTHING))
         self.chance[follows] = np.logaddexp2(share, self.chance[follows] / LOG2) * LOG2
-        self.sequence, self.known = whole, total > 0
+        self.sequence, self.known, self.total = whole, total > 0, total
+
+    def candidates(self, training: np.ndarray, part: int) -> dict[str, np.ndarray]:
+        """Sequences one token longer that may count, as both of their shorter forms do, and their counts here.
+
+        One part of them, by their hashes.
+        """
+        whole, _, counts = self.extend()
+        here = np.flatnonzero(counts & self.known & ((whole >> np.uint64(40)) % np.uint64(PARTS) == part))
+        distinct, which = np.unique(whole[here], return_inverse=True)
+        counts = np.bincount(which, training[self.owner[here]], len(distinct))
+        return {"sequence": distinct.view(np.int64), "count": counts.astype(np.int64)}
+
+    def gains(self, length: int) -> dict[str, np.ndarray]:
+        """What contexts of this length add to the likelihood of the sequences that this block speaks for."""
+        whole, context, counts = self.extend()
+        total, place = self._answered(length, whole, count=0, place=-1)
+        here = np.flatnonzero(counts & self.known & (place == 0))
+        here = here[np.unique(whole[here], return_index=True)[1]]
+        contexts, first, which = np.unique(context[here], return_index=True, return_inverse=True)
+        total, chance = total[here].astype(float), self.chance[here] * np.log(10)
+        return {
+            "context": contexts.view(np.int64),
+            "seen": np.roll(self.total, 1)[here][first],
+            "followed": np.bincount(which, total, len(contexts)).astype(np.int64),
+            "gain": np.bincount(which, total * (np.log(total) - chance), len(contexts)).astype(float),
+        }
 
 
-def _word_contexts(sequences: DataFrame, seen: DataFrame) -> DataFrame:
-    """The contexts of counted sequences that pass the divergence test: context, seen and rest."""
-    total = F.col("total")
-    sums = sequences.groupBy("context").agg(
-        F.sum("total").alias("followed"), F.sum(total * (F.log(total) - F.col("chance") * float(np.log(10)))).alias("gain")
-    )
-    passed = sums.join(seen, "context").where(F.col("gain") - F.col("followed") * F.log("seen") >= LEAST_GAIN)
+def _word_contexts(gains: DataFrame) -> DataFrame:
+    """The contexts that pass the divergence test: context, seen and rest."""
+    sums = gains.groupBy("context").agg(*(f(c).alias(c) for c, f in (("seen", F.max), ("followed", F.sum), ("gain", F.sum))))
+    passed = sums.where(F.col("gain") - F.col("followed") * F.log("seen") >= LEAST_GAIN)
     rest = (F.col("seen") - F.col("followed") + SMOOTHING) / (F.col("seen") + SMOOTHING)
     return passed.select("context", "seen", rest.alias("rest"))
 
@@ -287,34 +325,31 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         """The block's tokens, predicted from contexts of up to this length, and its words' counts."""
         found = {c: answers.column(c).to_numpy() for c in ANSWERS}
         own = found["length"] == 0
-        counts, chance = np.zeros(own.sum(), np.int64), np.zeros(own.sum())
-        counts[found["place"][own]], chance[found["place"][own]] = found["count"][own], found["chance"][own]
-        row = Tokens(flat(block, "bounds").astype(np.int64), flat(block, "codes"), found, mixed(counts, chance), end)
+        bounds = flat(block, "bounds").astype(np.int64)
+        codes, places = _unpacked(block, int(bounds[-1])), found["place"][own]
+        size = max(codes.max(initial=-1), places.max(initial=-1)) + 1
+        counts, chance = np.zeros(size, np.int64), np.zeros(size)
+        counts[places], chance[places] = found["count"][own], found["chance"][own]
+        row = Tokens(bounds, codes, found, mixed(counts, chance), end)
         for length in range(1, longest + 1):
             row.predict(length)
         return row, counts
 
-    def sequences_after(longest: int):
-        def sequences(block: pa.Table, answers: pa.Table) -> pa.Table:
-            row, _ = tokens_of(block, answers, longest)
-            whole, context, counts = row.extend()
-            here = np.flatnonzero(counts & row.counted)
-            distinct, first, which = np.unique(whole[here], return_index=True, return_inverse=True)
-            training = ~flat(block, "held_out")[row.owner[here]]
-            columns = {
-                "block": np.full(len(distinct), block.column("block")[0].as_py(), np.int64),
-                "sequence": distinct.view(np.int64),
-                "context": context[here][first].view(np.int64),
-                "count": np.bincount(which, training, len(distinct)).astype(np.int64),
-                "chance": row.chance[here][first],
-            }
-            return pa.table(columns)
-
-        return sequences
+    def candidates_of(length: int, part: int):
+        def candidates(block: pa.Table, answers: pa.Table) -> pa.Table:
+            found = tokens_of(block, answers, length - 1)[0].candidates(~flat(block, "held_out"), part)
+            number = np.full(len(found["count"]), block.column("block")[0].as_py(), np.int64)
+            return pa.table({"block": number, **found})
+
+        return candidates
+
+    def gains_of(length: int):
+        return lambda block, answers: pa.table(tokens_of(block, answers, length - 1)[0].gains(length))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         row, counts = tokens_of(block, answers, CONTEXT_WORDS)
-        codes, bounds = flat(block, "codes"), flat(block, "bounds")
+        bounds = flat(block, "bounds")
+        codes = _unpacked(block, int(bounds[-1]))
 
         def by_text(values: np.ndarray) -> np.ndarray:
             owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -331,30 +366,45 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         }
         return pa.table(columns)
 
-    def answer(rows: DataFrame, length: int, id_col: str, count: str, chance: Column) -> DataFrame:
-        columns = [F.lit(length).alias("length"), F.lit(-1).alias("place"), F.col(id_col).alias("id")]
+    def answer(rows: DataFrame, length: int, place: Column, id_col: str, count: str, chance: Column) -> DataFrame:
+        columns = [F.lit(length).alias("length"), place.cast("int").alias("place"), F.col(id_col).alias("id")]
         return rows.select("block", *columns, F.col(count).alias("count"), chance.alias("chance"))
 
     scored = words.withColumn("chance", F.arrow_udf(chances, "double")("word"))
     asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
     answers = stored(asked.join(scored, "word").select("block", F.lit(0).alias("length"), *ANSWERS[1:]), "suffix_tree_answers")
-    texts_of = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "held_out", "bounds", "codes").groupBy("block")
+    texts_of = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "held_out", "bounds", "codes")
 
-    often = F.col("count") >= LEAST_COUNT
-    seen = words.where(often).select(F.col("id").alias("context"), F.col("count").alias("seen"))
-    holders = answers.where(often).select("block", F.col("id").alias("context"))
-    kinds = "block long, sequence long, context long, count long, chance double"
-    same = Window.partitionBy("sequence")
-    for length in range(1, CONTEXT_WORDS + 1):
-        found = texts_of.cogroup(answers.groupBy("block")).applyInArrow(sequences_after(length - 1), kinds)
+    def by_block(work, answers: DataFrame, kinds: str, which: Column = F.lit(True)) -> DataFrame:
+        return texts_of.where(which).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, kinds)
+
+    def counted_sequences(known: DataFrame, length: int, part: int) -> DataFrame:
+        """The sequences with a context of this length that count, for each block that has them."""
+        same = Window.partitionBy("sequence")
+        found = by_block(candidates_of(length, part), known, "block long, sequence long, count long")
         found = found.withColumns({"total": F.sum("count").over(same), "least": F.min("block").over(same)})
-        found = stored(found.where(F.col("total") >= LEAST_COUNT).drop("count"), "suffix_tree_sequences")
-        once = found.where("block = least")
-        contexts = holders.join(_word_contexts(once, seen), "context")
-        known = answer(found, length, "sequence", "total", F.lit(0.0))
-        answers = answers.union(known).union(stored(answer(contexts, -length, "context", "seen", F.col("rest")), "suffix_tree_contexts"))
-        seen = once.select(F.col("sequence").alias("context"), F.col("total").alias("seen"))
-        holders = found.select("block", F.col("sequence").alias("context"))
+        speaks = F.when(F.col("block") == F.col("least"), 0).otherwise(-1)
+        found = answer(found.where(F.col("total") >= LEAST_COUNT), length, speaks, "sequence", "total", F.lit(0.0))
+        return stored(found, "suffix_tree_sequences")
+
+    def in_parts(work, answers: DataFrame, kinds: str) -> DataFrame:
+        """The same as by_block, from some of the blocks at a time."""
+        own = F.pmod(F.xxhash64("block"), F.lit(PARTS))
+        parts = (by_block(work, answers.where(own == part), kinds, own == part) for part in range(PARTS))
+        return reduce(DataFrame.union, [stored(part, "suffix_tree_parts") for part in parts])
+
+    counted_words = answers.where(F.col("count") >= LEAST_COUNT)
+    holders = counted_words.select("block", F.col("id").alias("context"))
+    known = counted_words.withColumns({"count": F.lit(LEAST_COUNT).cast("long"), "chance": F.lit(0.0)})
+    for length in range(1, CONTEXT_WORDS + 1):
+        found = reduce(DataFrame.union, [counted_sequences(known, length, part) for part in range(PARTS)])
+        known = known.union(found.withColumns({"place": F.lit(-1), "count": F.lit(LEAST_COUNT).cast("long")}))
+        answers = answers.union(found)
+        gains = in_parts(gains_of(length), answers, "context long, seen long, followed long, gain double")
+        contexts = holders.join(stored(_word_contexts(gains), "suffix_tree_contexts"), "context")
+        in_tree = answer(contexts, -length, F.lit(-1), "context", "seen", F.col("rest"))
+        answers = answers.union(stored(in_tree, "suffix_tree_answers"))
+        holders = found.select("block", F.col("id").alias("context"))
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts_of.cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
+    return in_parts(add_up, answers, schema)
