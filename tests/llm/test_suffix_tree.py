@@ -12,7 +12,15 @@ import pytest
 from odd_texts import ODD, documents, prose
 from pyspark.sql import functions as F
 
-from releaselens.llm.suffix_tree import END, END_OF_TEXT, grow_tree, score_documents
+from releaselens.llm.suffix_tree import (
+    END,
+    END_OF_TEXT,
+    LEAST_COUNT,
+    LEAST_GAIN,
+    SMOOTHING,
+    grow_tree,
+    score_documents,
+)
 
 
 def tokens(text):
@@ -77,3 +85,48 @@ def test_no_training_texts_nulls_and_no_rows(spark):
     assert sorted(r.n_tokens for r in rows) == [1, 2, 3] and {r.n_known for r in rows} == {0}
     assert all(r.base_score == 0 and r.score < 0 for r in rows)
     assert score_documents(docs.limit(0), F.lit(False)).count() == 0
+
+
+def plain_scores(texts, held_out, chance_of):
+    """Each text's score, worked out with dictionaries; `chance_of` spells a word."""
+    training = [tokens(t) for i, t in enumerate(texts) if i not in held_out]
+    runs = Counter(tuple(own[i : i + n]) for own in training for n in (1, 2, 3) for i in range(len(own) - n + 1))
+    runs = {run: count for run, count in runs.items() if count >= LEAST_COUNT or len(run) == 1}
+    words = Counter(t for own in training for t in own)
+    total, distinct = sum(words.values()), len(words)
+
+    def chance(context, token):
+        if not context:
+            return (words[token] + distinct * chance_of[token or ""]) / (total + distinct)
+        shorter, seen = chance(context[1:], token), runs.get(context, 0)
+        if context not in tree:
+            return shorter
+        rest = (seen - tree[context] + SMOOTHING) / (seen + SMOOTHING)
+        return runs.get((*context, token), 0) / (seen + SMOOTHING) + rest * shorter
+
+    tree = {}  # contexts, with how often a sequence that counts follows
+    for length in (1, 2):
+        passed = {}
+        for context in {run[:-1] for run in runs if len(run) == length + 1}:
+            after = {run[-1]: n for run, n in runs.items() if run[:-1] == context and len(run) == length + 1}
+            after = {t: n for t, n in after.items() if t is None or words[t] >= LEAST_COUNT}
+            gain = sum(n * math.log(n / runs[context] / chance(context[1:], t)) for t, n in after.items())
+            if gain >= LEAST_GAIN:
+                passed[context] = sum(after.values())
+        tree |= passed
+    assert {len(c) for c in tree} == {1, 2}
+    every = [tokens(t) for t in texts]
+    return [sum(math.log10(chance(tuple(own[max(0, i - 2) : i]), t)) for i, t in enumerate(own)) for own in every]
+
+
+def test_scores_equal_a_plain_calculation(spark):
+    rnd = random.Random(3)
+    phrases = [prose(6, i).replace("\n", " ") for i in range(8)]
+    texts = [" ".join(rnd.choices(phrases, k=6)) for _ in range(40)] + ["", None, "unheard of", phrases[0]]
+    held_out = {i for i in range(len(texts)) if i % 5 == 2}
+    words = Counter(t or "" for i, text in enumerate(texts) if i not in held_out for t in tokens(text))
+    tree = grow_tree(spark.createDataFrame(list(words.items()), "word string, count long"))
+    spelled = sorted({t or "" for text in texts for t in tokens(text)})
+    chance_of = dict(zip(spelled, 10 ** tree.word_chances(spelled)))
+    rows = sorted(score_documents(documents(spark, texts), F.col("doc_id") % 5 == 2).collect())
+    assert [r.score for r in rows] == pytest.approx(plain_scores(texts, held_out, chance_of))
