@@ -224,18 +224,20 @@ def chart_runs(figures: DataFrame, max_gap_days: int = 28) -> DataFrame:
 
 
 def unmatched_report_titles(reports: DataFrame, releases: DataFrame) -> DataFrame:
-    """Reported (title, console) pairs with no release row, compared exactly."""
-    distinct_reports = reports.dropDuplicates(["report_id"])
-    catalogue = releases.select("title", "console").where(
-        F.col("title").isNotNull() & F.col("console").isNotNull()
-    ).distinct()
-    missing = distinct_reports.join(catalogue, ["title", "console"], "left_anti")
-    return missing.groupBy("title", "console").agg(
+    """Reported (title, console) pairs with no release row, compared exactly.
+
+    Reports are summed before the join, so a pair with many reports costs it one row.
+    """
+    reported = reports.dropDuplicates(["report_id"]).groupBy("title", "console").agg(
         F.count(F.lit(1)).alias("reports"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
         F.min("week_ending").alias("first_week"),
         F.max("week_ending").alias("last_week"),
     )
+    catalogue = releases.select("title", "console").where(
+        F.col("title").isNotNull() & F.col("console").isNotNull()
+    ).distinct()
+    return reported.join(catalogue, ["title", "console"], "left_anti")
 
 
 def units_vs_release_sales(figures: DataFrame, releases: DataFrame) -> DataFrame:
