@@ -10,11 +10,12 @@ has the weight of the number of distinct words.  The spelling's comes from a tre
 words: each character, the end of the word and the end of the text are predicted from up to DEPTH characters
 before them in the word.
 
-Texts are coded against the distinct words of their block, and the counts of equal words meet in one shuffle.
-A word's count and probability then go back to each block that has it, once.  Sequences of tokens do the same,
-one length after the other: a block gives each of its sequences once, as a hash and a count, and gets back those
-that count.  What a context adds is summed in the blocks, each sequence in one of them.  So the tree over words
-is a table that grows with the corpus.  Of the tree over characters, what is broadcast holds at
+Texts are coded against the distinct words of their block.  The hashes of words are dealt into as many shares as
+there are blocks, and a block gives each share one row, with lists of its words there and their counts.  The
+words' total counts and probabilities come back as lists in the same order.  Sequences of tokens do the same, one
+length after the other, as hashes and counts.  What a context adds is summed in the blocks, each sequence in one
+of them, and then by shares too.  So the tree over words is a table that grows with the corpus, in rows that
+Spark moves cheaply.  Of the tree over characters, what is broadcast holds at
 most (DEPTH + 1) / LEAST_SHARE symbols in context.
 
 A null or empty text has only its end.  Rows with the same id are scored one by one.  Without training texts
@@ -27,14 +28,15 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releaselens.llm.stored import stored
 from releaselens.llm.words import blank_separated, text_blocks
-from releaselens.sources.storage import run_dir
 
 CONTEXT_WORDS = 2  # tokens in the longest context
 PARTS = 3  # in which sequences are counted and blocks worked off, one after the other, to take less disk
@@ -47,7 +49,14 @@ SYMBOLS = 0x110003
 LOG2 = float(np.log10(2))
 END_OF_TEXT, END, START = 0x110000, 0x110001, 0x110002
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-LAST_TOKEN = 1 << 62  # stands for the end of a text among the ids of words
+END_KEY = np.uint64(2**64 - 1)  # stands for the end of a text among the hashes of words
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Hashes that are even over their whole range."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
 
 
 def _symbols(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,14 +167,15 @@ def grow_tree(counts: DataFrame) -> SuffixTree:
     return SuffixTree(columns, total)
 
 
-def _packed(codes: np.ndarray) -> bytes:
-    """The codes of a block, compressed, as they are shuffled for each length of context."""
-    return pa.compress(codes.astype("<i4").tobytes(), "zstd", asbytes=True)
+def _list_of(values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.ListArray:
+    """One row that holds all the values."""
+    array = pa.array(values, kind)
+    return pa.ListArray.from_arrays(pa.array([0, len(array)], pa.int32()), array)
 
 
-def _unpacked(block: pa.Table, size: int) -> np.ndarray:
-    packed = block.column("codes")[0].as_py()
-    return np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), "<i4")
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    """The elements of all rows' lists."""
+    return rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
 def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,111 +185,147 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = blank_separated(block.column("text"))
         training = np.repeat(~block.column("held_out").to_numpy(zero_copy_only=False), np.diff(words.bounds))
         counts = np.bincount(words.codes[training], minlength=len(words.distinct))
-
-        def one(values, kind):
-            array = pa.array(values, kind)
-            return pa.ListArray.from_arrays(pa.array([0, len(array)], pa.int32()), array)
-
+        keys = pd.util.hash_array(np.array([*words.distinct.to_pylist(), ""], object), categorize=False)[:-1]
+        codes = pa.compress(words.codes.astype("<i4").tobytes(), "zstd", asbytes=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), one(block.column("id"), pa.int64()), one(block.column("held_out"), pa.bool_())]
-            + [one(words.bounds, pa.int32()), pa.array([_packed(words.codes)], pa.binary())]
-            + [one(words.distinct, pa.string()), one(counts, pa.int64())],
-            ["block", "ids", "held_out", "bounds", "codes", "words", "counts"],
+            [pa.array([number]), _list_of(block.column("id"), pa.int64()), _list_of(block.column("held_out"), pa.bool_())]
+            + [_list_of(words.bounds, pa.int32()), pa.array([codes], pa.binary()), _list_of(keys.view(np.int64), pa.int64())]
+            + [_list_of(words.distinct, pa.string()), _list_of(counts, pa.int64())],
+            ["block", "ids", "held_out", "bounds", "codes", "keys", "words", "counts"],
         )
         number += 1
 
 
 BLOCKS = (
-    "block long, ids array<long>, held_out array<boolean>, bounds array<int>, codes binary,"
+    "block long, ids array<long>, held_out array<boolean>, bounds array<int>, codes binary, keys array<long>,"
     " words array<string>, counts array<long>"
 )
+WORDS, CONTEXTS = 0, -1  # kinds of answers; sequences with n tokens of context have kind n, these contexts -n
+QUESTIONS = "kind int, share int, block long, keys array<long>, counts array<long>, gains array<double>"
+ANSWERS = "kind int, share int, block long, counts array<long>, chances array<double>"
+
+
+def _dealt(keys: np.ndarray, shares: int, /, **columns: np.ndarray | pa.Array) -> dict[str, pa.Array]:
+    """Columns in the order of their sorted keys as lists, one for each share of the keys' range that has any."""
+    edges = np.searchsorted(keys, np.array([i * 2**64 // shares for i in range(1, shares)], np.uint64))
+    ends = np.concatenate([[0], edges, [len(keys)]])
+    filled = np.flatnonzero(np.diff(ends))
+    offsets = pa.array(np.append(ends[filled], len(keys)), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in columns.items()}
+    return {"share": pa.array(filled, pa.int32()), **lists}
+
+
+def _relisted(rows: pa.Table, values: np.ndarray) -> pa.ListArray:
+    """Values in lists as long as those of the rows' counts."""
+    sizes = pc.list_value_length(rows.column("counts")).to_numpy()
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+
+def _answer(rows: pa.Table, counts: np.ndarray, chances: np.ndarray | None = None) -> pa.Table:
+    listed = pa.nulls(len(rows), pa.list_(pa.float64())) if chances is None else _relisted(rows, chances)
+    columns = {name: rows.column(name) for name in ("kind", "share", "block")}
+    return pa.table({**columns, "counts": _relisted(rows, counts), "chances": listed})
+
 
+def _sum_words(rows: pa.Table) -> pa.Table:
+    """The distinct words of a share and their counts."""
+    words = rows.column("words").combine_chunks().flatten().dictionary_encode()
+    counts = np.bincount(words.indices.to_numpy(), _flat(rows, "counts"), len(words.dictionary)).astype(np.int64)
+    share = np.full(len(counts), rows.column("share")[0].as_py(), np.int32)
+    return pa.table({"share": share, "word": words.dictionary, "count": counts})
 
-ANSWERS = ["length", "place", "id", "count", "chance"]
+
+def _sum_up(rows: pa.Table) -> pa.Table:
+    """What all blocks together know of each key of a share, for every block that asks.
+
+    Of a sequence that counts, its count, which is negative for one of the blocks; of a context in the tree, how
+    often a sequence that counts follows; else 0.
+    """
+    distinct, which = np.unique(_flat(rows, "keys"), return_inverse=True)
+    total = np.bincount(which, _flat(rows, "counts"), len(distinct)).astype(np.int64)
+    if rows.column("kind")[0].as_py() <= CONTEXTS:
+        total[np.bincount(which, _flat(rows, "gains"), len(distinct)) < LEAST_GAIN] = 0
+        return _answer(rows, total[which])
+    total[total < LEAST_COUNT] = 0
+    found, one = total[which], np.zeros(len(distinct), np.int64)
+    one[which] = np.arange(len(which))
+    found[one] *= -1
+    return _answer(rows, found)
 
 
 class Tokens:
     """The tokens of a block's texts in a row, with their log10 probabilities by the contexts seen so far.
 
-    Answers of length 0 are the block's words, with their places.  Those of length n are sequences of n
-    context tokens and one more that count, with place 0 in one of the blocks that have them.  Those of length
-    -n are contexts in the tree, with how often they occur and the weight that they leave to their shorter form.
+    `keys` and `counts` describe the distinct sequences of the present length that count, in the order of their
+    keys; `number` tells for each token which of them ends there, or is -1.
     """
 
-    def __init__(self, bounds: np.ndarray, codes: np.ndarray, answers: dict[str, np.ndarray], chances: np.ndarray, end: float):
+    def __init__(self, bounds: np.ndarray, codes: np.ndarray, keys: np.ndarray, counts: np.ndarray, chances: np.ndarray):
+        """Words by code, with the end of a text as the last one."""
         texts = np.arange(len(bounds) - 1)
-        self.answers, self.starts = answers, bounds[:-1] + texts
-        self.owner = np.repeat(texts, np.diff(bounds) + 1)
-        inner = np.ones(len(self.owner), bool)
+        self.starts, self.owner = bounds[:-1] + texts, np.repeat(texts, np.diff(bounds) + 1)
+        word = np.full(len(self.owner), len(keys) - 1)
+        inner = np.ones(len(word), bool)
         inner[bounds[1:] + texts] = False
-        ids, seen = np.full(len(chances), -1, np.int64), np.zeros(len(chances), np.int64)
-        counted = (answers["length"] == 0) & (answers["count"] >= LEAST_COUNT)
-        places = answers["place"][counted]
-        ids[places], seen[places] = answers["id"][counted], answers["count"][counted]
-        self.token, self.chance = np.full(len(inner), LAST_TOKEN, np.int64), np.full(len(inner), end)
-        self.token[inner], self.chance[inner] = ids[codes], chances[codes]
-        self.sequence = self.token.view(np.uint64)  # that ends with the token
-        self.known, self.total = self.token >= 0, np.zeros(len(inner), np.int64)  # whether it counts, and its count
-        self.total[inner] = seen[codes]
-
-    def extend(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sequences one token longer, their contexts, and whether the contexts count."""
-        context, counts = np.roll(self.sequence, 1), np.roll(self.known, 1)
-        counts[self.starts] = False
-        whole = (context ^ (context >> np.uint64(29))) * FACTOR + self.token.view(np.uint64) + np.uint64(1)
-        return whole, context, counts
-
-    def _answered(self, length: int, wanted: np.ndarray, **missing: float) -> list[np.ndarray]:
-        here = np.flatnonzero(self.answers["length"] == length)
-        keys = self.answers["id"][here].view(np.uint64)
-        order = np.argsort(keys)
-        return [_look_up(keys[order], self.answers[c][here][order], wanted, m) for c, m in missing.items()]
-
-    def predict(self, length: int) -> None:
-        """Take contexts of this length into account."""
-        whole, context, counts = self.extend()
-        seen, rest = self._answered(-length, context, count=0, chance=1.0)
-        total = np.where(counts & self.known, *self._answered(length, whole, count=0), 0)
-        in_tree = counts & (seen > 0)
-        self.chance = self.chance + np.where(in_tree, np.log10(rest), 0.0)
-        follows = in_tree & (total > 0)
-        share = np.log2(total[follows] / (seen[follows] + SMOOTHING))
-        self.chance[follows] = np.logaddexp2(share, self.chance[follows] / LOG2) * LOG2
-        self.sequence, self.known, self.total = whole, total > 0, total
-
-    def candidates(self, training: np.ndarray, part: int) -> dict[str, np.ndarray]:
-        """Sequences one token longer that may count, as both of their shorter forms do, and their counts here.
-
-        One part of them, by their hashes.
+        word[inner] = codes
+        counted = counts >= LEAST_COUNT
+        counted[-1] = True
+        order = np.argsort(keys, kind="stable")
+        order = order[counted[order]]
+        numbers = np.full(len(keys), -1)
+        numbers[order] = np.arange(len(order))
+        self.chance, self.number = chances[word], numbers[word]
+        self.keys, self.counts = keys[order], counts[order]
+        self.token = keys[word]
+
+    def lengthen(self, part: int | None = None) -> None:
+        """Find the sequences one token longer that may count, as both of their shorter forms do.
+
+        With a part, only those whose keys are in it.
         """
-        whole, _, counts = self.extend()
-        here = np.flatnonzero(counts & self.known & ((whole >> np.uint64(40)) % np.uint64(PARTS) == part))
-        distinct, which = np.unique(whole[here], return_inverse=True)
-        counts = np.bincount(which, training[self.owner[here]], len(distinct))
-        return {"sequence": distinct.view(np.int64), "count": counts.astype(np.int64)}
-
-    def gains(self, length: int) -> dict[str, np.ndarray]:
-        """What contexts of this length add to the likelihood of the sequences that this block speaks for."""
-        whole, context, counts = self.extend()
-        total, place = self._answered(length, whole, count=0, place=-1)
-        here = np.flatnonzero(counts & self.known & (place == 0))
-        here = here[np.unique(whole[here], return_index=True)[1]]
-        contexts, first, which = np.unique(context[here], return_index=True, return_inverse=True)
-        total, chance = total[here].astype(float), self.chance[here] * np.log(10)
-        return {
-            "context": contexts.view(np.int64),
-            "seen": np.roll(self.total, 1)[here][first],
-            "followed": np.bincount(which, total, len(contexts)).astype(np.int64),
-            "gain": np.bincount(which, total * (np.log(total) - chance), len(contexts)).astype(float),
-        }
-
-
-def _word_contexts(gains: DataFrame) -> DataFrame:
-    """The contexts that pass the divergence test: context, seen and rest."""
-    sums = gains.groupBy("context").agg(*(f(c).alias(c) for c, f in (("seen", F.max), ("followed", F.sum), ("gain", F.sum))))
-    passed = sums.where(F.col("gain") - F.col("followed") * F.log("seen") >= LEAST_GAIN)
-    rest = (F.col("seen") - F.col("followed") + SMOOTHING) / (F.col("seen") + SMOOTHING)
-    return passed.select("context", "seen", rest.alias("rest"))
+        self.context = np.roll(self.number, 1)
+        self.context[self.starts] = -1
+        self.here = np.flatnonzero((self.context >= 0) & (self.number >= 0))
+        whole = _mix(self.keys[self.context[self.here]] * FACTOR + self.token[self.here])
+        if part is not None:
+            first, last = (np.uint64(i * 2**64 // PARTS - (i > part)) for i in (part, part + 1))
+            own = (whole >= first) & (whole <= last)
+            self.here, whole = self.here[own], whole[own]
+        self.longer, self.which = np.unique(whole, return_inverse=True)
+
+    def occurrences(self, training: np.ndarray) -> np.ndarray:
+        """How often training texts of this block have each of the longer sequences."""
+        return np.bincount(self.which, training[self.owner[self.here]], len(self.longer)).astype(np.int64)
+
+    def gains(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often sequences that this block speaks for follow each context, and the likelihood it adds to them."""
+        one = np.zeros(len(self.longer), np.int64)
+        one[self.which] = self.here
+        speaks = totals < 0
+        total, one = -totals[speaks].astype(float), one[speaks]
+        context = self.context[one]
+        gain = total * (np.log(total / self.counts[context]) - self.chance[one] * np.log(10))
+        size = len(self.keys)
+        return np.bincount(context, total, size).astype(np.int64), np.bincount(context, gain, size).astype(float)
+
+    def predict(self, totals: np.ndarray, followed: np.ndarray) -> None:
+        """Take contexts of the present length into account, given how often sequences that count follow them."""
+        seen = self.counts + SMOOTHING
+        rest = np.where(followed > 0, np.log10((seen - followed) / seen), 0.0)
+        self.chance += np.where(self.context >= 0, rest[self.context], 0.0)
+        total = np.abs(totals)[self.which]
+        follows = (total > 0) & (followed[self.context[self.here]] > 0)
+        here = self.here[follows]
+        share = np.log2(total[follows] / seen[self.context[here]])
+        self.chance[here] = np.logaddexp2(share, self.chance[here] / LOG2) * LOG2
+
+    def advance(self, totals: np.ndarray) -> None:
+        """Go on to the sequences one token longer."""
+        counted = totals != 0
+        numbers = np.where(counted, np.cumsum(counted) - 1, -1)
+        self.number = np.full(len(self.number), -1)
+        self.number[self.here] = numbers[self.which]
+        self.keys, self.counts = self.longer[counted], np.abs(totals[counted])
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -289,25 +335,30 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     train_tokens, base_score (by counts of whole words, plus one) and score (by the tree), both log10.
     """
     spark = docs.sparkSession
-    folder = run_dir(spark, "suffix_tree")
     held_out = F.coalesce(held_out, F.lit(False))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
-    rows.mapInArrow(_code_blocks, BLOCKS).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-
-    pairs = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("p")).select("p.words", "p.counts")
-    counted = pairs.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
-    words = stored(counted.withColumn("id", F.monotonically_increasing_id()), "suffix_tree_words")
+    blocks = stored(rows.mapInArrow(_code_blocks, BLOCKS), "suffix_tree_blocks")
+    shares = PARTS * (blocks.count() // PARTS + 1)
+
+    def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            keys = block.column("keys").flatten().to_numpy().view(np.uint64)
+            order = np.argsort(keys, kind="stable")
+            words, counts = (block.column(c).flatten().take(pa.array(order)) for c in ("words", "counts"))
+            columns = _dealt(keys[order], shares, words=words, counts=counts)
+            size = len(columns["share"])
+            number = np.full(size, block.column("block")[0].as_py(), np.int64)
+            yield pa.RecordBatch.from_pydict({"kind": pa.array(np.full(size, WORDS, np.int32)), "block": number, **columns})
+
+    kinds = "kind int, block long, share int, words array<string>, counts array<long>"
+    asked = blocks.select("block", "keys", "words", "counts").mapInArrow(deal_words, kinds).groupBy("share")
+    words = stored(asked.applyInArrow(_sum_words, "share int, word string, count long"), "suffix_tree_words")
     texts = blocks.agg(F.sum(F.size(F.filter("held_out", lambda h: ~h)))).first()[0] or 0
     tokens, distinct = words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     tokens, distinct = (tokens or 0) + texts, distinct + (texts > 0)
-    tree = grow_tree(words.drop("id").unionByName(spark.createDataFrame([("", texts)], "word string, count long")))
+    tree = grow_tree(words.drop("share").unionByName(spark.createDataFrame([("", texts)], "word string, count long")))
     shared = spark.sparkContext.broadcast(tree)
 
-    def chances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(shared.value.word_chances(batch.to_pylist()), pa.float64())
-
     def base(counts):
         return np.log10((counts + 1.0) / (tokens + distinct + 1))
 
@@ -318,93 +369,110 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     end = float(mixed(texts, tree.word_chances([""])[0]))
 
-    def flat(block: pa.Table, name: str) -> np.ndarray:
-        return block.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-
-    def tokens_of(block: pa.Table, answers: pa.Table, longest: int) -> tuple[Tokens, np.ndarray]:
-        """The block's tokens, predicted from contexts of up to this length, and its words' counts."""
-        found = {c: answers.column(c).to_numpy() for c in ANSWERS}
-        own = found["length"] == 0
-        bounds = flat(block, "bounds").astype(np.int64)
-        codes, places = _unpacked(block, int(bounds[-1])), found["place"][own]
-        size = max(codes.max(initial=-1), places.max(initial=-1)) + 1
-        counts, chance = np.zeros(size, np.int64), np.zeros(size)
-        counts[places], chance[places] = found["count"][own], found["chance"][own]
-        row = Tokens(bounds, codes, found, mixed(counts, chance), end)
+    def describe_words(rows: pa.Table, known: pa.Table) -> pa.Table:
+        word, counts = known.column("word").combine_chunks(), known.column("count").to_numpy()
+        chances = mixed(counts, shared.value.word_chances(word.to_pylist()))
+        places = pc.index_in(rows.column("words").combine_chunks().flatten(), value_set=word).to_numpy()
+        return _answer(rows, counts[places], chances[places])
+
+    def answered(answers: pa.Table, kind: int, name: str = "counts") -> np.ndarray:
+        """The answers of a kind, in the order of the keys asked for."""
+        return _flat(answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("share"), name)
+
+    def tokens_of(block: pa.Table, answers: pa.Table, with_chances: bool = True) -> tuple[Tokens, np.ndarray, np.ndarray]:
+        """The block's tokens, its words' counts and its texts as codes."""
+        bounds, keys = _flat(block, "bounds").astype(np.int64), _flat(block, "keys").view(np.uint64)
+        packed = block.column("codes")[0].as_py()
+        codes = np.frombuffer(pa.decompress(packed, 4 * int(bounds[-1]), "zstd", asbytes=True), "<i4")
+        counts, chances = np.full(len(keys) + 1, texts), np.full(len(keys) + 1, end)
+        order = np.argsort(keys, kind="stable")
+        counts[order] = answered(answers, WORDS)
+        if with_chances:
+            chances[order] = answered(answers, WORDS, "chances")
+        return Tokens(bounds, codes, np.append(keys, END_KEY), counts, chances), counts[:-1], codes
+
+    def questions(block: pa.Table, kind: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        dealt = _dealt(keys, shares, keys=keys.view(np.int64), **columns)
+        size = len(dealt["share"])
+        number = np.full(size, block.column("block")[0].as_py(), np.int64)
+        dealt = {"gains": pa.nulls(size, pa.list_(pa.float64())), **dealt}
+        rows = pa.table({"kind": np.full(size, kind, np.int32), "block": number, **dealt})
+        return rows.select(["kind", "share", "block", "keys", "counts", "gains"])
+
+    def sequences_of(length: int, part: int):
+        """Asks for the counts of a part of the sequences with a context of this length."""
+
+        def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
+            row = tokens_of(block, answers, with_chances=False)[0]
+            for shorter in range(1, length):
+                row.lengthen()
+                row.advance(answered(answers, shorter))
+            row.lengthen(part)
+            return questions(block, length, row.longer, counts=row.occurrences(~_flat(block, "held_out")))
+
+        return ask
+
+    def predict(row: Tokens, answers: pa.Table, longest: int) -> None:
+        """Take contexts of up to this length into account."""
         for length in range(1, longest + 1):
-            row.predict(length)
-        return row, counts
+            totals = answered(answers, length)
+            row.lengthen()
+            row.predict(totals, answered(answers, -length))
+            row.advance(totals)
 
-    def candidates_of(length: int, part: int):
-        def candidates(block: pa.Table, answers: pa.Table) -> pa.Table:
-            found = tokens_of(block, answers, length - 1)[0].candidates(~flat(block, "held_out"), part)
-            number = np.full(len(found["count"]), block.column("block")[0].as_py(), np.int64)
-            return pa.table({"block": number, **found})
+    def contexts_of(length: int):
+        """Asks which contexts of this length are in the tree."""
 
-        return candidates
+        def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
+            row = tokens_of(block, answers)[0]
+            predict(row, answers, length - 1)
+            row.lengthen()
+            followed, gains = row.gains(answered(answers, length))
+            return questions(block, -length, row.keys, counts=followed, gains=gains)
 
-    def gains_of(length: int):
-        return lambda block, answers: pa.table(tokens_of(block, answers, length - 1)[0].gains(length))
+        return ask
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row, counts = tokens_of(block, answers, CONTEXT_WORDS)
-        bounds = flat(block, "bounds")
-        codes = _unpacked(block, int(bounds[-1]))
+        row, counts, codes = tokens_of(block, answers)
+        predict(row, answers, CONTEXT_WORDS)
+        sizes = np.diff(_flat(block, "bounds"))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
 
         def by_text(values: np.ndarray) -> np.ndarray:
-            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            return np.bincount(owner, values[codes], len(bounds) - 1)
+            return np.bincount(owner, values[codes], len(sizes))
 
         columns = {
             "doc_id": block.column("ids").combine_chunks().flatten(),
             "held_out": block.column("held_out").combine_chunks().flatten(),
-            "n_tokens": pa.array(np.diff(bounds) + 1, pa.int64()),
+            "n_tokens": pa.array(sizes + 1, pa.int64()),
             "n_known": pa.array(by_text(counts > 0).astype(np.int64) + (texts > 0)),
-            "train_tokens": pa.array(np.full(len(bounds) - 1, tokens, np.int64)),
+            "train_tokens": pa.array(np.full(len(sizes), tokens, np.int64)),
             "base_score": pa.array(by_text(base(counts)) + base(texts)),
-            "score": pa.array(np.bincount(row.owner, row.chance, len(bounds) - 1)),
+            "score": pa.array(np.bincount(row.owner, row.chance, len(sizes))),
         }
         return pa.table(columns)
 
-    def answer(rows: DataFrame, length: int, place: Column, id_col: str, count: str, chance: Column) -> DataFrame:
-        columns = [F.lit(length).alias("length"), place.cast("int").alias("place"), F.col(id_col).alias("id")]
-        return rows.select("block", *columns, F.col(count).alias("count"), chance.alias("chance"))
-
-    scored = words.withColumn("chance", F.arrow_udf(chances, "double")("word"))
-    asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    answers = stored(asked.join(scored, "word").select("block", F.lit(0).alias("length"), *ANSWERS[1:]), "suffix_tree_answers")
-    texts_of = spark.read.parquet(f"{folder}/blocks").select("block", "ids", "held_out", "bounds", "codes")
+    texts_of = blocks.select("block", "ids", "held_out", "bounds", "codes", "keys")
 
     def by_block(work, answers: DataFrame, kinds: str, which: Column = F.lit(True)) -> DataFrame:
-        return texts_of.where(which).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, kinds)
-
-    def counted_sequences(known: DataFrame, length: int, part: int) -> DataFrame:
-        """The sequences with a context of this length that count, for each block that has them."""
-        same = Window.partitionBy("sequence")
-        found = by_block(candidates_of(length, part), known, "block long, sequence long, count long")
-        found = found.withColumns({"total": F.sum("count").over(same), "least": F.min("block").over(same)})
-        speaks = F.when(F.col("block") == F.col("least"), 0).otherwise(-1)
-        found = answer(found.where(F.col("total") >= LEAST_COUNT), length, speaks, "sequence", "total", F.lit(0.0))
-        return stored(found, "suffix_tree_sequences")
+        own = texts_of.where(which).groupBy("block")
+        return own.cogroup(answers.where(which).groupBy("block")).applyInArrow(work, kinds)
 
     def in_parts(work, answers: DataFrame, kinds: str) -> DataFrame:
         """The same as by_block, from some of the blocks at a time."""
         own = F.pmod(F.xxhash64("block"), F.lit(PARTS))
-        parts = (by_block(work, answers.where(own == part), kinds, own == part) for part in range(PARTS))
+        parts = (by_block(work, answers, kinds, own == part) for part in range(PARTS))
         return reduce(DataFrame.union, [stored(part, "suffix_tree_parts") for part in parts])
 
-    counted_words = answers.where(F.col("count") >= LEAST_COUNT)
-    holders = counted_words.select("block", F.col("id").alias("context"))
-    known = counted_words.withColumns({"count": F.lit(LEAST_COUNT).cast("long"), "chance": F.lit(0.0)})
+    def summed(asked: DataFrame) -> DataFrame:
+        return stored(asked.groupBy("kind", "share").applyInArrow(_sum_up, ANSWERS), "suffix_tree_answers")
+
+    answers = stored(asked.cogroup(words.groupBy("share")).applyInArrow(describe_words, ANSWERS), "suffix_tree_answers")
     for length in range(1, CONTEXT_WORDS + 1):
-        found = reduce(DataFrame.union, [counted_sequences(known, length, part) for part in range(PARTS)])
-        known = known.union(found.withColumns({"place": F.lit(-1), "count": F.lit(LEAST_COUNT).cast("long")}))
-        answers = answers.union(found)
-        gains = in_parts(gains_of(length), answers, "context long, seen long, followed long, gain double")
-        contexts = holders.join(stored(_word_contexts(gains), "suffix_tree_contexts"), "context")
-        in_tree = answer(contexts, -length, F.lit(-1), "context", "seen", F.col("rest"))
-        answers = answers.union(stored(in_tree, "suffix_tree_answers"))
-        holders = found.select("block", F.col("id").alias("context"))
+        counts = answers.where(F.col("kind") >= WORDS).withColumn("chances", F.lit(None).cast("array<double>"))
+        for part in range(PARTS):
+            answers = answers.union(summed(by_block(sequences_of(length, part), counts, QUESTIONS)))
+        answers = answers.union(summed(in_parts(contexts_of(length), answers, QUESTIONS)))
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return in_parts(add_up, answers, schema)

@@ -12,6 +12,8 @@ import pytest
 from odd_texts import ODD, documents, prose
 from pyspark.sql import functions as F
 
+from releaselens.llm import suffix_tree
+from releaselens.llm.stored import stored
 from releaselens.llm.suffix_tree import (
     END,
     END_OF_TEXT,
@@ -130,3 +132,17 @@ def test_scores_equal_a_plain_calculation(spark):
     chance_of = dict(zip(spelled, 10 ** tree.word_chances(spelled)))
     rows = sorted(score_documents(documents(spark, texts), F.col("doc_id") % 5 == 2).collect())
     assert [r.score for r in rows] == pytest.approx(plain_scores(texts, held_out, chance_of))
+
+
+def test_steps_pass_on_few_rows_however_many_words_there_are(spark, monkeypatch):
+    sizes = {}
+
+    def counting(rows, name):
+        found = stored(rows, name)
+        sizes[name] = max(sizes.get(name, 0), found.count())
+        return found
+
+    monkeypatch.setattr(suffix_tree, "stored", counting)
+    score_documents(documents(spark, [prose(300, i) for i in range(10)]).coalesce(1), F.lit(False))
+    assert sizes.pop("suffix_tree_words") > 50
+    assert max(sizes.values()) <= 10
