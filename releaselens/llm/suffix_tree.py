@@ -311,8 +311,8 @@ class Tokens:
     def predict(self, totals: np.ndarray, followed: np.ndarray) -> None:
         """Take contexts of the present length into account, given how often sequences that count follow them."""
         seen = self.counts + SMOOTHING
-        rest = np.where(followed > 0, np.log10((seen - followed) / seen), 0.0)
-        self.chance += np.where(self.context >= 0, rest[self.context], 0.0)
+        rest = np.append(np.where(followed > 0, np.log10((seen - followed) / seen), 0.0), 0.0)  # the last for no context
+        self.chance += rest[self.context]
         total = np.abs(totals)[self.which]
         follows = (total > 0) & (followed[self.context[self.here]] > 0)
         here = self.here[follows]
