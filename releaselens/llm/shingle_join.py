@@ -3,22 +3,19 @@
 A document is the set of its shingles (runs of SHINGLE words).  Two documents are linked if their sets'
 intersection has at least `share` of their union; the result names each document's component.
 
-Equal sets are one node from the start, so that copies cost nothing.  The others are joined by size:
+Equal sets are one node from the start, so that copies cost nothing.  The others meet at rare shingles.  All
+sets sort their shingles in the same order, by how many texts have them.  Linked sets have so many in common that
+they share one among the first of both, and only these few are kept, in a list of sets for each shingle.  Most
+texts begin with more shingles of their own than that, and are in no list.
 
-- Light sets: a set differs from a linked one by so few shingles that they share a subset with all but those.
-  Each set enumerates these subsets, and linked sets meet at one.
-- Heavy sets: shingles are dealt by their hashes into more blocks than linked sets can have differences, so
-  that they agree in some blocks.  Each block's content has an inverted list of the sets that have it.
-
-A set is light as long as its subsets number no more than its blocks would.
-
-There are more blocks than needed, so that linked sets agree in several.  Each set therefore leaves out as many
-of its commonest ones as linked sets agree in beyond the first; they always meet in a rarer one.  Sets that
-share no more than common phrases don't meet at all.
+To count them, shingles are dealt into shares by their hashes.  A part of the texts sends each share one row, with
+the rest of the hashes.  What comes back are those that other texts have too.  Shingles whose hashes agree count as
+one, which can only make more sets meet.
 
 Within a list sets are first compared with its centre only, the member that meets most others in all its lists.
 In a group of near copies that is the text they were made from.  Most lists are one component after that, and
-are done.  In the others, sets of different components are compared too, so that no link is lost.
+are done.  In the others, sets of different components are compared too, so that no link is lost, if enough
+shingles follow in both after the one they share.
 
 Before texts are fetched, pairs are compared by marks: bit i of a set tells whether the number of its
 shingles with hash i is odd.  Two sets' marks differ in no more bits than the sets do in shingles, so a
@@ -32,12 +29,12 @@ by their texts, and a component's id is the smallest id that is not null.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releaselens.llm.components import connected_components
@@ -46,9 +43,7 @@ from releaselens.llm.words import blank_separated, text_blocks
 
 SHINGLE = 3
 MARKS = 16  # 64-bit words of marks of each set
-SPARE = 3  # least number of blocks more than there must be for one to agree
-TAGS = 8  # keys say in their last bits whether they are subsets, or which class their blocks are of
-WIDTH = 1.5  # largest size in a class of heavy sets, by the smallest
+PART = 2_000_000  # shingles that are dealt at once, and in a share, about
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -74,60 +69,73 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([mixed[:0], *sets]), np.cumsum([0, *map(len, sets)])
 
 
-class Keys:
-    """The subsets or blocks at which linked sets meet, by size, for a share in percent."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.edges: dict[int, np.ndarray] = {}  # hashes at which blocks begin, by number of blocks
-        size = 1
-        while (most := self.differences(size + 1)) < 2 and comb(size + 1, most) <= most + 1 + SPARE + size:
-            size += 1
-        self.light = size
-
-    def differences(self, size: int) -> int:
-        """Shingles in just one of two linked sets of at most this size."""
-        return 2 * size * (100 - self.percent) // (100 + self.percent)
-
-    def spare(self, differences: int) -> int:
-        """Blocks beyond those that differences can touch and one more."""
-        return SPARE + differences // 16
-
-    def classes(self, size: int) -> list[tuple[int, int]]:
-        """The classes of heavy sets in which a set may meet others: their tags and largest sizes."""
-        found, largest, tag = [], self.light, 0
-        while largest < size * 100 / self.percent:
-            smallest, largest, tag = largest + 1, int((largest + 1) * WIDTH), tag % (TAGS - 1) + 1
-            if size * 100 >= smallest * self.percent and size <= largest:
-                found.append((tag, largest))
-        return found
-
-    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The set's keys, and for each tag how many of them, from the commonest on, it may leave out."""
-        size, found, left_out = len(shingles), [np.zeros(0, np.uint64)], np.zeros(TAGS, np.int32)
-        if size <= self.light:
-            whole = shingles.sum(dtype=np.uint64)
-            if 100 * size >= self.percent * (size + 1):  # a set with one more may be linked
-                found.append(_mix(whole[None]))
-            if 100 * (size - 1) >= self.percent * size:  # and so may one with one less
-                found.append(_mix(whole - shingles))
-        found = [keys & ~np.uint64(TAGS - 1) for keys in found]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(shingles), dtype=np.uint64)])
-        for tag, largest in self.classes(size):
-            spare = self.spare(self.differences(largest))
-            count = self.differences(largest) + 1 + spare
-            edges = self.edges.setdefault(count, np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count))
-            ends = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
-            keys = _mix(np.diff(sums[ends]) + np.arange(count, dtype=np.uint64) + np.uint64(largest << 20))
-            keys = keys & ~np.uint64(TAGS - 1) | np.uint64(tag)
-            filled = ends[1:] > ends[:-1]
-            if filled.sum() >= count - spare:  # linked sets also agree in blocks that aren't empty
-                keys, left_out[tag] = keys[filled], filled.sum() - (count - spare)
-            found.append(keys)
-        return np.concatenate(found), left_out
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Consecutive pieces of an array as binary values."""
+    offsets = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The values of all pieces that aren't null."""
+    return np.frombuffer(b"".join(rows.column(name).drop_null().to_pylist()), kind)
+
+
+DEALT = "part long, share int, nodes binary, sizes binary, keys binary, owners binary"
+SHARED = "part long, nodes binary, sizes binary, keys binary, owners binary, counts binary"
+
+
+def _deal(part: int, nodes: list[int], sets: list[np.ndarray], shares: int) -> pa.RecordBatch:
+    """A row for each share, with its shingles and the places of their sets, and one with all nodes and sizes."""
+    sizes, shingles = np.array(list(map(len, sets)), np.int32), np.concatenate(sets)
+    share = ((shingles >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(share, kind="stable")
+    ends = np.searchsorted(share[order], np.arange(shares + 1))
+    keys, owners = shingles.astype(np.uint32)[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    none, whole = pa.nulls(shares, pa.binary()), np.array([0, len(sets)])
+    columns = [
+        pa.array(np.full(shares + 1, part)),
+        pa.array(np.append(np.arange(shares), part % shares).astype(np.int32)),
+        pa.concat_arrays([none, _packed(np.array(nodes, np.int64), whole)]),
+        pa.concat_arrays([none, _packed(sizes, whole)]),
+        pa.concat_arrays([_packed(keys, ends), none[:1]]),
+        pa.concat_arrays([_packed(owners, ends), none[:1]]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["part", "share", "nodes", "sizes", "keys", "owners"])
+
+
+def _shared(rows: pa.Table) -> pa.Table:
+    """A share's shingles without those that only one text has, and how many have them."""
+    keys, owners = _unpacked(rows, "keys", np.uint32), _unpacked(rows, "owners", np.int32)
+    distinct, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    several = counts[which] > 1
+    lengths = [len(k) // 4 if k else 0 for k in rows.column("keys").to_pylist()]
+    ends = np.concatenate([[0], np.cumsum(several)])[np.cumsum([0, *lengths])]
+    share = np.uint64(rows.column("share")[0].as_py() << 32)
+    found = {name: rows.column(name) for name in ("part", "nodes", "sizes")}
+    found["keys"] = _packed(keys[several] + share, ends)
+    return pa.table(found | {"owners": _packed(owners[several], ends), "counts": _packed(counts[which][several].astype(np.int32), ends)})
+
+
+def _first_shingles(rows: pa.Table, percent: int) -> pa.Table:
+    """Of each set of a part, the shingles among its first that other texts have too, and their places from 1 on."""
+    nodes, sizes = _unpacked(rows, "nodes", np.int64), _unpacked(rows, "sizes", np.int32).astype(np.int64)
+    keys, owners = _unpacked(rows, "keys", np.uint64), _unpacked(rows, "owners", np.int32)
+    order = np.lexsort((keys, _unpacked(rows, "counts", np.int32), owners))
+    keys, owners = keys[order], owners[order]
+    last = np.cumsum(np.bincount(owners, minlength=len(nodes)))  # those that no other text has come first
+    place = np.arange(1, len(keys) + 1) + (sizes - last)[owners]
+    first = 100 * (sizes[owners] - place + 1) >= percent * sizes[owners]
+    return pa.table({"key": keys[first].view(np.int64), "node": nodes[owners[first]], "place": place[first]})
 
 
 def _linked(texts: pa.Array, others: pa.Array, size: int, percent: int) -> np.ndarray:
+    """Whether pairs of texts are linked, a few megabytes at a time."""
+    pairs = pa.RecordBatch.from_arrays([texts, others], ["text", "other"])
+    found = [_linked_block(*block.columns, size, percent) for block in text_blocks(pairs, "text")]
+    return np.concatenate([np.zeros(0, bool), *found])
+
+
+def _linked_block(texts: pa.Array, others: pa.Array, size: int, percent: int) -> np.ndarray:
     distinct = pa.concat_arrays([texts, others]).dictionary_encode()
     shingles, ends = shingle_sets(distinct.dictionary, size)
     codes, found = distinct.indices.to_numpy(), np.zeros(len(texts), bool)
@@ -165,47 +173,47 @@ def similar_documents(
     docs: DataFrame, percent: int = 90, size: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Per document: doc_id, row (a hash of id and text), n_shingles, root (its component) and component_id."""
-    keys = Keys(percent)
     row = F.xxhash64(id_col, text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), row.alias("row"), F.col(text_col).alias("text"))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()  # copies within a task give their keys once
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
+        """Blocks of texts with their sets and these sets' nodes."""
         for block in (b for batch in batches for b in text_blocks(batch, "text")):
             shingles, ends = shingle_sets(block.column("text"), size)
             sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:])]
-            nodes = _mix(np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)).view(np.int64)
-            found, left_out = [], []
-            for node, shingle_set in zip(nodes.tolist(), sets):
-                own, few = keys.of(shingle_set)
-                found.append(own[:0].view(np.int64) if node in seen else own.view(np.int64))
-                left_out.append(few)
-                seen.add(node)
-            bounds = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(bounds, np.concatenate(found))
+            yield block, sets, _mix(np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)).view(np.int64)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, sets, nodes in sets_of(batches):
             marks = [_marks(s) for s in sets]
             folded = [np.bitwise_xor.reduce(m.reshape(-1, MARKS)).view(np.int64) for m in marks]
             short = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * MARKS, np.concatenate(folded))
-            columns = [block.column("doc_id"), block.column("row"), pa.array(np.diff(ends)), pa.array(nodes)]
-            few = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * TAGS, np.concatenate(left_out))
-            columns += [short, pa.array([m.tobytes() for m in marks], pa.binary()), lists, few]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n", "node", "short", "marks", "keys", "left_out"])
+            columns = [block.column("doc_id"), block.column("row"), pa.array(list(map(len, sets))), pa.array(nodes)]
+            columns += [short, pa.array([m.tobytes() for m in marks], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n", "node", "short", "marks"])
 
-    kinds = "doc_id long, row long, n long, node long, short array<long>, marks binary, keys array<long>, left_out array<int>"
+    kinds = "doc_id long, row long, n long, node long, short array<long>, marks binary"
     sets = stored(texts.mapInArrow(describe, kinds), "shingle_sets")
-    nodes = stored(sets.select("node", "row", "n", "short", "marks", "left_out").dropDuplicates(["node"]), "shingle_nodes")
-
-    entries = sets.select("node", F.explode("keys").alias("key")).repartition("key")
-    shared = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    members = stored(entries.join(shared.select("key"), "key").distinct(), "shingle_members")
-    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
-    sized = members.join(sizes, "key").join(nodes.select("node", "left_out"), "node")
-    tag = F.col("key").bitwiseAND(TAGS - 1).cast("int")
-    commonest = Window.partitionBy("node", tag).orderBy(F.desc("size"), "key")  # the keys of one text
-    rarer = sized.withColumn("place", F.row_number().over(commonest)).where(F.col("place") > F.get("left_out", tag))
-    members = stored(rarer.select("node", "key", "size"), "shingle_rarer_members")
-    met = members.groupBy("node").agg(F.sum("size").alias("met"))
-    centres = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
+    nodes = stored(sets.select("node", "row", "n", "short", "marks").dropDuplicates(["node"]), "shingle_nodes")
+    shares = 1 + (nodes.agg(F.sum("n")).first()[0] or 0) // PART
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen, waiting = TaskContext.get().partitionId() << 32, set(), {}
+        for _, sets, nodes in sets_of(batches):
+            waiting |= {n: s for n, s in zip(nodes.tolist(), sets) if len(s) and n not in seen}
+            if sum(map(len, waiting.values())) >= PART:
+                yield _deal(part, list(waiting), list(waiting.values()), shares)
+                part, seen, waiting = part + 1, seen | waiting.keys(), {}
+        if waiting:
+            yield _deal(part, list(waiting), list(waiting.values()), shares)
+
+    dealt = texts.select("text").mapInArrow(deal, DEALT).groupBy("share").applyInArrow(_shared, SHARED)
+    first = dealt.groupBy("part").applyInArrow(lambda rows: _first_shingles(rows, percent), "key long, node long, place long")
+    members = stored(first.groupBy("key", "node").agg(F.min("place").alias("place")), "shingle_members")
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    sized = members.join(sizes, "key")
+    met = sized.groupBy("node").agg(F.sum("size").alias("met"))
+    centres = sized.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
     lists = stored(members.join(centres, "key"), "shingle_lists")
 
     same = F.arrow_udf(lambda a, b: pa.array(_linked(a, b, size, percent)), "boolean")
@@ -233,14 +241,17 @@ def similar_documents(
     linked = links(described(stars, "short").where(_may_link(short_differing, percent)).select("a", "b"))
     roots = connected_components(linked)
 
-    placed = lists.join(roots, "node", "left").select("key", "node", "centre", F.coalesce("root", "node").alias("root"))
+    root = F.coalesce("root", "node").alias("root")
+    placed = lists.join(roots, "node", "left").select("key", "node", "place", "centre", root)
     mixed = placed.groupBy("key").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("key")
     open_lists = placed.join(mixed, "key").join(nodes.select("node", "n", "short"), "node")
     open_lists = stored(open_lists, "open_lists")
-    one = open_lists.toDF("a", "key", "centre", "root_a", "n_a", "short_a")
-    other = open_lists.drop("centre").toDF("b", "key", "root_b", "n_b", "short_b")
+    one = open_lists.toDF("a", "key", "place_a", "centre", "root_a", "n_a", "short_a")
+    other = open_lists.drop("centre").toDF("b", "key", "place_b", "root_b", "n_b", "short_b")
     apart = F.expr("a > b AND root_a != root_b")
-    meeting = one.join(other, "key").where(apart & _may_link(short_differing, percent))
+    left = F.least(F.expr("n_a - place_a"), F.expr("n_b - place_b")) + 1  # shingles they can have in common from here on
+    enough = left * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    meeting = one.join(other, "key").where(apart & enough & _may_link(short_differing, percent))
     rest = meeting.groupBy("a", "b").agg(F.bool_or(F.col("centre").isin(F.col("a"), F.col("b"))).alias("compared"))
     rest = stored(rest.where("NOT compared").select("a", "b"), "open_pairs")
     if not rest.isEmpty():

@@ -8,8 +8,10 @@ import re
 import pytest
 from odd_texts import ODD, documents, prose
 
+from releaselens.llm import shingle_join
 from releaselens.llm.components import connected_components
 from releaselens.llm.shingle_join import one_of_each, similar_documents
+from releaselens.llm.stored import stored
 
 
 def expected(texts, percent, size):
@@ -48,6 +50,23 @@ def test_components_equal_those_of_all_pairs(spark, percent, size):
     assert sorted(map(tuple, found.collect())) == expected(texts, percent, size)
 
 
+def test_versions_of_a_text_that_are_not_linked_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = []
+
+    def counting(rows, name):
+        found = stored(rows, name)
+        if name == "open_pairs":
+            compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(shingle_join, "stored", counting)
+    rnd, base = random.Random(5), prose(2500, 1)
+    texts = [base, *(edited(base, 60, rnd) for _ in range(40)), edited(base, 20, rnd)]
+    rows = similar_documents(documents(spark, texts), 80, 5).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, rows)) == expected(texts, 80, 5)
+    assert len({row.component_id for row in rows}) > 10 and compared == [0]
+
+
 def test_null_and_repeated_ids_and_no_rows(spark):
     rows = [(None, "a b c d"), (7, "a b c d"), (7, "a b c d"), (7, "x y z"), (3, "x y z"), (None, None), (None, "q r s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
