@@ -10,13 +10,14 @@ has the weight of the number of distinct words.  The spelling's comes from a tre
 words: each character, the end of the word and the end of the text are predicted from up to DEPTH characters
 before them in the word.
 
-Texts are coded against the distinct words of their block.  The hashes of words are dealt into as many shares as
-there are blocks, and a block gives each share one row, with lists of its words there and their counts.  The
-words' total counts and probabilities come back as lists in the same order.  Sequences of tokens do the same, one
-length after the other, as hashes and counts.  What a context adds is summed in the blocks, each sequence in one
-of them, and then by shares too.  So the tree over words is a table that grows with the corpus, in rows that
-Spark moves cheaply.  Of the tree over characters, what is broadcast holds at
-most (DEPTH + 1) / LEAST_SHARE symbols in context.
+Texts are coded against the distinct words of their block, and written as one file a block in the shared folder.
+Every step reads them there, so that only hashes, counts and probabilities move between tasks, packed as bytes.
+The hashes of words are dealt into as many shares as there are blocks, and a block gives each share one row, with
+its words there and their counts.  The words' total counts and probabilities come back in the same order.
+Sequences of tokens do the same, one length after the other, as hashes and counts.  What a context adds is summed
+in the blocks, each sequence in one of them, and then by shares too.  So the tree over words is a table that grows
+with the corpus, in rows that Spark moves cheaply.  Of the tree over characters, what is broadcast holds at most
+(DEPTH + 1) / LEAST_SHARE symbols in context.
 
 A null or empty text has only its end.  Rows with the same id are scored one by one.  Without training texts
 every symbol is equally likely.
@@ -24,8 +25,9 @@ every symbol is equally likely.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,10 +38,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releaselens.llm.stored import stored
-from releaselens.llm.words import blank_separated, text_blocks
+from releaselens.llm.words import blank_separated, store_of, text_blocks
+from releaselens.sources.storage import run_dir
 
 CONTEXT_WORDS = 2  # tokens in the longest context
-PARTS = 3  # in which sequences are counted and blocks worked off, one after the other, to take less disk
+PARTS = 3  # in which sequences are counted, one after the other, to take less disk
 LEAST_COUNT = 4  # occurrences of a sequence of tokens in training texts
 DEPTH = 4  # symbols in the longest context within a word
 LEAST_SHARE = 1e-6  # of all symbols, for a symbol in a context
@@ -167,71 +170,115 @@ def grow_tree(counts: DataFrame) -> SuffixTree:
     return SuffixTree(columns, total)
 
 
-def _list_of(values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.ListArray:
-    """One row that holds all the values."""
-    array = pa.array(values, kind)
-    return pa.ListArray.from_arrays(pa.array([0, len(array)], pa.int32()), array)
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values, compressed by their first bytes, then their second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _flat(rows: pa.Table, name: str) -> np.ndarray:
-    """The elements of all rows' lists."""
-    return rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+def _unpacked(rows: pa.Table, name: str, dtype: type = np.int64) -> list[np.ndarray]:
+    """The values of each row."""
+    sizes, packed = rows.column("size").to_pylist(), rows.column(name).to_pylist()
+    planes = (np.frombuffer(pa.decompress(p, 8 * n, "zstd"), np.uint8).reshape(8, n) for n, p in zip(sizes, packed))
+    return [np.ascontiguousarray(p.T).view(dtype)[:, 0] for p in planes]
 
 
-def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per block of texts: its distinct words with their training counts, and its texts as codes."""
+def _flat(rows: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
+    """The values of all rows."""
+    return np.concatenate([np.zeros(0, dtype), *_unpacked(rows, name, dtype)])
+
+
+def _split(rows: pa.Table) -> pa.Array:
+    """The words of all rows; no word has white space."""
+    return pc.split_pattern(rows.column("words"), "\n").combine_chunks().flatten()
+
+
+@dataclass
+class Texts:
+    """The texts of a block: text i has the words codes[bounds[i]:bounds[i + 1]], whose hashes are `keys`."""
+
+    number: int
+    ids: pa.Array
+    held_out: np.ndarray
+    bounds: np.ndarray
+    codes: np.ndarray
+    keys: np.ndarray
+
+    def write(self, file: str) -> None:
+        columns = {
+            "number": pa.array([self.number], pa.int64()),
+            "ids": self.ids,
+            "held_out": pa.array(self.held_out),
+            "bounds": pa.array(self.bounds, pa.int64()),
+            "codes": pa.array(self.codes, pa.int32()),
+            "keys": pa.array(self.keys),
+        }
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
+        batch = pa.RecordBatch.from_arrays(lists, list(columns))
+        store, path = store_of(file)
+        with store.open_output_stream(path) as out:
+            with pa.ipc.new_file(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(batch)
+
+    @classmethod
+    def read(cls, file: str) -> Texts:
+        store, path = store_of(file)
+        with store.open_input_file(path) as source:
+            number, ids, *others = (c.flatten() for c in pa.ipc.open_file(source).get_batch(0).columns)
+        return cls(number[0].as_py(), ids, *(c.to_numpy(zero_copy_only=False) for c in others))
+
+
+def _code_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write each block of texts as a file, and give its distinct words and their training counts, by their keys."""
     number = TaskContext.get().partitionId() << 32
+    store, path = store_of(folder)
+    store.create_dir(path)
     for block in (b for batch in batches for b in text_blocks(batch, "text", 12 << 20)):
         words = blank_separated(block.column("text"))
-        training = np.repeat(~block.column("held_out").to_numpy(zero_copy_only=False), np.diff(words.bounds))
-        counts = np.bincount(words.codes[training], minlength=len(words.distinct))
+        held_out = block.column("held_out").to_numpy(zero_copy_only=False)
+        counts = np.bincount(words.codes[np.repeat(~held_out, np.diff(words.bounds))], minlength=len(words.distinct))
         keys = pd.util.hash_array(np.array([*words.distinct.to_pylist(), ""], object), categorize=False)[:-1]
-        codes = pa.compress(words.codes.astype("<i4").tobytes(), "zstd", asbytes=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), _list_of(block.column("id"), pa.int64()), _list_of(block.column("held_out"), pa.bool_())]
-            + [_list_of(words.bounds, pa.int32()), pa.array([codes], pa.binary()), _list_of(keys.view(np.int64), pa.int64())]
-            + [_list_of(words.distinct, pa.string()), _list_of(counts, pa.int64())],
-            ["block", "ids", "held_out", "bounds", "codes", "keys", "words", "counts"],
-        )
+        file = f"{folder}/{number}-{uuid.uuid4().hex}"
+        Texts(number, block.column("id"), held_out, words.bounds, words.codes, keys).write(file)
+        order = np.argsort(keys, kind="stable")
+        row = {
+            "block": number,
+            "file": file,
+            "training_texts": int(np.count_nonzero(~held_out)),
+            "size": len(keys),
+            "words": "\n".join(words.distinct.take(pa.array(order)).to_pylist()),
+            "counts": _packed(counts[order]),
+        }
+        yield pa.RecordBatch.from_pylist([row])
         number += 1
 
 
-BLOCKS = (
-    "block long, ids array<long>, held_out array<boolean>, bounds array<int>, codes binary, keys array<long>,"
-    " words array<string>, counts array<long>"
-)
+BLOCKS = "block long, file string, training_texts long, size long, words string, counts binary"
 WORDS, CONTEXTS = 0, -1  # kinds of answers; sequences with n tokens of context have kind n, these contexts -n
-QUESTIONS = "kind int, share int, block long, keys array<long>, counts array<long>, gains array<double>"
-ANSWERS = "kind int, share int, block long, counts array<long>, chances array<double>"
+QUESTIONS = "kind long, share long, block long, size long, keys binary, counts binary, gains binary"
+ANSWERS = "kind long, share long, block long, size long, counts binary, chances binary"
 
 
-def _dealt(keys: np.ndarray, shares: int, /, **columns: np.ndarray | pa.Array) -> dict[str, pa.Array]:
-    """Columns in the order of their sorted keys as lists, one for each share of the keys' range that has any."""
+def _dealt(keys: np.ndarray, shares: int) -> dict[int, slice]:
+    """Where sorted keys are in each share of the keys' range that has any."""
     edges = np.searchsorted(keys, np.array([i * 2**64 // shares for i in range(1, shares)], np.uint64))
-    ends = np.concatenate([[0], edges, [len(keys)]])
-    filled = np.flatnonzero(np.diff(ends))
-    offsets = pa.array(np.append(ends[filled], len(keys)), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in columns.items()}
-    return {"share": pa.array(filled, pa.int32()), **lists}
-
-
-def _relisted(rows: pa.Table, values: np.ndarray) -> pa.ListArray:
-    """Values in lists as long as those of the rows' counts."""
-    sizes = pc.list_value_length(rows.column("counts")).to_numpy()
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+    ends = [0, *edges.tolist(), len(keys)]
+    return {share: slice(ends[share], ends[share + 1]) for share in range(shares) if ends[share] < ends[share + 1]}
 
 
 def _answer(rows: pa.Table, counts: np.ndarray, chances: np.ndarray | None = None) -> pa.Table:
-    listed = pa.nulls(len(rows), pa.list_(pa.float64())) if chances is None else _relisted(rows, chances)
-    columns = {name: rows.column(name) for name in ("kind", "share", "block")}
-    return pa.table({**columns, "counts": _relisted(rows, counts), "chances": listed})
+    """The values for each row's keys."""
+    ends = np.cumsum(rows.column("size").to_numpy())[:-1]
+    columns = {name: rows.column(name) for name in ("kind", "share", "block", "size")}
+    columns["counts"] = pa.array(map(_packed, np.split(counts, ends)), pa.binary())
+    found = [None] * len(rows) if chances is None else map(_packed, np.split(chances, ends))
+    return pa.table({**columns, "chances": pa.array(found, pa.binary())})
 
 
 def _sum_words(rows: pa.Table) -> pa.Table:
     """The distinct words of a share and their counts."""
-    words = rows.column("words").combine_chunks().flatten().dictionary_encode()
+    words = _split(rows).dictionary_encode()
     counts = np.bincount(words.indices.to_numpy(), _flat(rows, "counts"), len(words.dictionary)).astype(np.int64)
-    share = np.full(len(counts), rows.column("share")[0].as_py(), np.int32)
+    share = np.full(len(counts), rows.column("share")[0].as_py())
     return pa.table({"share": share, "word": words.dictionary, "count": counts})
 
 
@@ -241,10 +288,11 @@ def _sum_up(rows: pa.Table) -> pa.Table:
     Of a sequence that counts, its count, which is negative for one of the blocks; of a context in the tree, how
     often a sequence that counts follows; else 0.
     """
-    distinct, which = np.unique(_flat(rows, "keys"), return_inverse=True)
+    keys = np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps in _unpacked(rows, "keys", np.uint64)])
+    distinct, which = np.unique(keys, return_inverse=True)
     total = np.bincount(which, _flat(rows, "counts"), len(distinct)).astype(np.int64)
     if rows.column("kind")[0].as_py() <= CONTEXTS:
-        total[np.bincount(which, _flat(rows, "gains"), len(distinct)) < LEAST_GAIN] = 0
+        total[np.bincount(which, _flat(rows, "gains", np.float64), len(distinct)) < LEAST_GAIN] = 0
         return _answer(rows, total[which])
     total[total < LEAST_COUNT] = 0
     found, one = total[which], np.zeros(len(distinct), np.int64)
@@ -337,23 +385,27 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     spark = docs.sparkSession
     held_out = F.coalesce(held_out, F.lit(False))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
-    blocks = stored(rows.mapInArrow(_code_blocks, BLOCKS), "suffix_tree_blocks")
-    shares = PARTS * (blocks.count() // PARTS + 1)
+    folder = run_dir(spark, "suffix_tree_texts")
+    blocks = stored(rows.mapInArrow(lambda batches: _code_blocks(batches, folder), BLOCKS), "suffix_tree_blocks")
+    n_blocks, texts = blocks.agg(F.count("*"), F.coalesce(F.sum("training_texts"), F.lit(0))).first()
+    shares = PARTS * (n_blocks // PARTS + 1)
 
     def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            keys = block.column("keys").flatten().to_numpy().view(np.uint64)
-            order = np.argsort(keys, kind="stable")
-            words, counts = (block.column(c).flatten().take(pa.array(order)) for c in ("words", "counts"))
-            columns = _dealt(keys[order], shares, words=words, counts=counts)
-            size = len(columns["share"])
-            number = np.full(size, block.column("block")[0].as_py(), np.int64)
-            yield pa.RecordBatch.from_pydict({"kind": pa.array(np.full(size, WORDS, np.int32)), "block": number, **columns})
-
-    kinds = "kind int, block long, share int, words array<string>, counts array<long>"
-    asked = blocks.select("block", "keys", "words", "counts").mapInArrow(deal_words, kinds).groupBy("share")
-    words = stored(asked.applyInArrow(_sum_words, "share int, word string, count long"), "suffix_tree_words")
-    texts = blocks.agg(F.sum(F.size(F.filter("held_out", lambda h: ~h)))).first()[0] or 0
+        for block in (pa.Table.from_batches([batch.slice(i, 1)]) for batch in batches for i in range(batch.num_rows)):
+            found, counts = _split(block), _flat(block, "counts")
+            row = {"kind": WORDS, "block": block.column("block")[0].as_py()}
+            dealt = _dealt(np.sort(Texts.read(block.column("file")[0].as_py()).keys), shares)
+            rows = [
+                {**row, "share": share, "size": own.stop - own.start}
+                | {"words": "\n".join(found[own].to_pylist()), "counts": _packed(counts[own])}
+                for share, own in dealt.items()
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    kinds = "kind long, block long, share long, size long, words string, counts binary"
+    asked = blocks.mapInArrow(deal_words, kinds).groupBy("share")
+    words = stored(asked.applyInArrow(_sum_words, "share long, word string, count long"), "suffix_tree_words")
     tokens, distinct = words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     tokens, distinct = (tokens or 0) + texts, distinct + (texts > 0)
     tree = grow_tree(words.drop("share").unionByName(spark.createDataFrame([("", texts)], "word string, count long")))
@@ -372,43 +424,48 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     def describe_words(rows: pa.Table, known: pa.Table) -> pa.Table:
         word, counts = known.column("word").combine_chunks(), known.column("count").to_numpy()
         chances = mixed(counts, shared.value.word_chances(word.to_pylist()))
-        places = pc.index_in(rows.column("words").combine_chunks().flatten(), value_set=word).to_numpy()
+        places = pc.index_in(_split(rows), value_set=word).to_numpy()
         return _answer(rows, counts[places], chances[places])
 
-    def answered(answers: pa.Table, kind: int, name: str = "counts") -> np.ndarray:
+    def answered(answers: pa.Table, kind: int, name: str = "counts", dtype: type = np.int64) -> np.ndarray:
         """The answers of a kind, in the order of the keys asked for."""
-        return _flat(answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("share"), name)
-
-    def tokens_of(block: pa.Table, answers: pa.Table, with_chances: bool = True) -> tuple[Tokens, np.ndarray, np.ndarray]:
-        """The block's tokens, its words' counts and its texts as codes."""
-        bounds, keys = _flat(block, "bounds").astype(np.int64), _flat(block, "keys").view(np.uint64)
-        packed = block.column("codes")[0].as_py()
-        codes = np.frombuffer(pa.decompress(packed, 4 * int(bounds[-1]), "zstd", asbytes=True), "<i4")
-        counts, chances = np.full(len(keys) + 1, texts), np.full(len(keys) + 1, end)
-        order = np.argsort(keys, kind="stable")
+        return _flat(answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("share"), name, dtype)
+
+    def tokens_of(block: Texts, answers: pa.Table, with_chances: bool = True) -> tuple[Tokens, np.ndarray]:
+        """The block's tokens, and its words' counts."""
+        counts, chances = np.full(len(block.keys) + 1, texts), np.full(len(block.keys) + 1, end)
+        order = np.argsort(block.keys, kind="stable")
         counts[order] = answered(answers, WORDS)
         if with_chances:
-            chances[order] = answered(answers, WORDS, "chances")
-        return Tokens(bounds, codes, np.append(keys, END_KEY), counts, chances), counts[:-1], codes
-
-    def questions(block: pa.Table, kind: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        dealt = _dealt(keys, shares, keys=keys.view(np.int64), **columns)
-        size = len(dealt["share"])
-        number = np.full(size, block.column("block")[0].as_py(), np.int64)
-        dealt = {"gains": pa.nulls(size, pa.list_(pa.float64())), **dealt}
-        rows = pa.table({"kind": np.full(size, kind, np.int32), "block": number, **dealt})
-        return rows.select(["kind", "share", "block", "keys", "counts", "gains"])
+            chances[order] = answered(answers, WORDS, "chances", np.float64)
+        return Tokens(block.bounds, block.codes, np.append(block.keys, END_KEY), counts, chances), counts[:-1]
+
+    def questions(
+        block: Texts, kind: int, keys: np.ndarray, counts: np.ndarray, gains: np.ndarray | None = None
+    ) -> pa.Table:
+        dealt = _dealt(keys, shares)
+        own = list(dealt.values())
+        columns = {
+            "kind": np.full(len(own), kind),
+            "share": pa.array(list(dealt), pa.int64()),
+            "block": np.full(len(own), block.number),
+            "size": pa.array([o.stop - o.start for o in own], pa.int64()),
+            "keys": pa.array([_packed(np.diff(keys[o], prepend=np.uint64(0))) for o in own], pa.binary()),
+            "counts": pa.array([_packed(counts[o]) for o in own], pa.binary()),
+            "gains": pa.array([None if gains is None else _packed(gains[o]) for o in own], pa.binary()),
+        }
+        return pa.table(columns)
 
     def sequences_of(length: int, part: int):
         """Asks for the counts of a part of the sequences with a context of this length."""
 
-        def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def ask(block: Texts, answers: pa.Table) -> pa.Table:
             row = tokens_of(block, answers, with_chances=False)[0]
             for shorter in range(1, length):
                 row.lengthen()
                 row.advance(answered(answers, shorter))
             row.lengthen(part)
-            return questions(block, length, row.longer, counts=row.occurrences(~_flat(block, "held_out")))
+            return questions(block, length, row.longer, row.occurrences(~block.held_out))
 
         return ask
 
@@ -423,27 +480,27 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     def contexts_of(length: int):
         """Asks which contexts of this length are in the tree."""
 
-        def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def ask(block: Texts, answers: pa.Table) -> pa.Table:
             row = tokens_of(block, answers)[0]
             predict(row, answers, length - 1)
             row.lengthen()
             followed, gains = row.gains(answered(answers, length))
-            return questions(block, -length, row.keys, counts=followed, gains=gains)
+            return questions(block, -length, row.keys, followed, gains)
 
         return ask
 
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row, counts, codes = tokens_of(block, answers)
+    def add_up(block: Texts, answers: pa.Table) -> pa.Table:
+        row, counts = tokens_of(block, answers)
         predict(row, answers, CONTEXT_WORDS)
-        sizes = np.diff(_flat(block, "bounds"))
+        sizes = np.diff(block.bounds)
         owner = np.repeat(np.arange(len(sizes)), sizes)
 
         def by_text(values: np.ndarray) -> np.ndarray:
-            return np.bincount(owner, values[codes], len(sizes))
+            return np.bincount(owner, values[block.codes], len(sizes))
 
         columns = {
-            "doc_id": block.column("ids").combine_chunks().flatten(),
-            "held_out": block.column("held_out").combine_chunks().flatten(),
+            "doc_id": block.ids,
+            "held_out": block.held_out,
             "n_tokens": pa.array(sizes + 1, pa.int64()),
             "n_known": pa.array(by_text(counts > 0).astype(np.int64) + (texts > 0)),
             "train_tokens": pa.array(np.full(len(sizes), tokens, np.int64)),
@@ -452,27 +509,21 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         }
         return pa.table(columns)
 
-    texts_of = blocks.select("block", "ids", "held_out", "bounds", "codes", "keys")
-
-    def by_block(work, answers: DataFrame, kinds: str, which: Column = F.lit(True)) -> DataFrame:
-        own = texts_of.where(which).groupBy("block")
-        return own.cogroup(answers.where(which).groupBy("block")).applyInArrow(work, kinds)
+    def by_block(work, answers: DataFrame, kinds: str) -> DataFrame:
+        def read(own: pa.Table, answers: pa.Table) -> pa.Table:
+            return work(Texts.read(own.column("file")[0].as_py()), answers)
 
-    def in_parts(work, answers: DataFrame, kinds: str) -> DataFrame:
-        """The same as by_block, from some of the blocks at a time."""
-        own = F.pmod(F.xxhash64("block"), F.lit(PARTS))
-        parts = (by_block(work, answers, kinds, own == part) for part in range(PARTS))
-        return reduce(DataFrame.union, [stored(part, "suffix_tree_parts") for part in parts])
+        return blocks.select("block", "file").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, kinds)
 
     def summed(asked: DataFrame) -> DataFrame:
         return stored(asked.groupBy("kind", "share").applyInArrow(_sum_up, ANSWERS), "suffix_tree_answers")
 
     answers = stored(asked.cogroup(words.groupBy("share")).applyInArrow(describe_words, ANSWERS), "suffix_tree_answers")
     for length in range(1, CONTEXT_WORDS + 1):
-        counts = answers.where(F.col("kind") >= WORDS).withColumn("chances", F.lit(None).cast("array<double>"))
+        counts = answers.where(F.col("kind") >= WORDS).withColumn("chances", F.lit(None).cast("binary"))
         for part in range(PARTS):
             answers = answers.union(summed(by_block(sequences_of(length, part), counts, QUESTIONS)))
-        answers = answers.union(summed(in_parts(contexts_of(length), answers, QUESTIONS)))
+        answers = answers.union(summed(by_block(contexts_of(length), answers, QUESTIONS)))
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return in_parts(add_up, answers, schema)
+    return stored(by_block(add_up, answers, schema), "suffix_tree_scores")

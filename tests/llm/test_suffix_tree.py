@@ -146,3 +146,16 @@ def test_steps_pass_on_few_rows_however_many_words_there_are(spark, monkeypatch)
     score_documents(documents(spark, [prose(300, i) for i in range(10)]).coalesce(1), F.lit(False))
     assert sizes.pop("suffix_tree_words") > 50
     assert max(sizes.values()) <= 10
+
+
+def test_steps_shuffle_no_texts(spark, monkeypatch):
+    plans = []
+
+    def watching(rows, name):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return stored(rows, name)
+
+    monkeypatch.setattr(suffix_tree, "stored", watching)
+    score_documents(documents(spark, [prose(30, i) for i in range(3)]).coalesce(1), F.lit(False))
+    assert "text#" in plans[0] and len(plans) > 5
+    assert not any(re.search(r"\b(text|codes|bounds)#", plan) for plan in plans[1:])
